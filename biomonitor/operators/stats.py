@@ -157,10 +157,9 @@ def weighted_quantiles(readings: DataFrame, keys: Sequence[str],
     targets = (bw.join(thr, keys)
                .where(F.col("cum_end") >= F.col("threshold"))
                .groupBy(*keys, "p")
-               .agg(F.min(F.struct("bucket", "cum_start", "threshold")).alias("t"))
-               .select(*keys, "p", F.col("t.bucket").alias("bucket"),
-                       F.col("t.cum_start").alias("cum_start"),
-                       F.col("t.threshold").alias("threshold")))
+               .agg(F.min("bucket").alias("bucket"),
+                    F.min_by("cum_start", "bucket").alias("cum_start"),
+                    F.max("threshold").alias("threshold")))
 
     # Sort only the target bucket of each (group, p).
     cand = b.join(targets, keys + ["bucket"])
