@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from biomonitor.operators import readings
+from biomonitor.operators.landing import read_measurements, write_measurements
 from biomonitor.session import run_folder
 from biomonitor.sources.tables import Tables
 
@@ -19,8 +20,6 @@ LATE_AFTER_DAYS = 365
 QUARANTINE_COLUMNS = ["seqn", "data_file_name", "variable_name", "value", "comment_code",
                       "loaded_at", "source_path", "reason"]
 
-MEASUREMENT_COLUMNS = ["seqn", "data_file_name", "variable_name", "start_year", "value",
-                       "nondetect", "weight", "loaded_at"]
 
 
 def quarantined_rows(lab_readings: DataFrame) -> DataFrame:
@@ -56,17 +55,12 @@ def land_measurements(spark: SparkSession, lab_readings: DataFrame, lab_weights:
     quarantine of invalid rows, and the copy/superseded counts; returns the
     measurements path."""
     path = f"{folder}/measurements"
-    (readings.measurement_rows(lab_readings, lab_weights).select(*MEASUREMENT_COLUMNS)
-     .write.partitionBy("data_file_name").parquet(path))
+    write_measurements(readings.measurement_rows(lab_readings, lab_weights), path)
     quarantined_rows(lab_readings).write.parquet(f"{folder}/quarantine")
     landing_counts(lab_readings).write.parquet(f"{folder}/counts")
     return path
 
 
-def read_measurements(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.option("basePath", path).parquet(path).select(*MEASUREMENT_COLUMNS)
-
-
 def lab_readings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land deliveries as the clean measurements table and read it back."""
     t = Tables(spark, data_dir)
