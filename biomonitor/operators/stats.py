@@ -29,8 +29,9 @@ bucketed selection instead:
    every value a bucket number; small groups are one bucket;
 2. bucket weights are summed and accumulated over a small
    (groups x buckets) table, which locates the bucket holding each target;
-3. only the target buckets are sorted, each in its own window partition, with
-   the bucket's starting weight added to the running sum.
+3. only the target buckets are sorted, each once in its own window partition,
+   and the bucket's starting weight plus the running sum is tested against
+   every quantile that falls in it.
 
 The answer is exact whatever the cut points are; they only balance the work.
 """
@@ -44,6 +45,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from biomonitor.session import materialize
+
 # Weight of one reading, and sums of weights: exact decimals.
 WEIGHT_TYPE = T.DecimalType(18, 8)
 SUM_TYPE = T.DecimalType(30, 8)
@@ -97,6 +100,19 @@ def value_weights(readings: DataFrame, keys: Sequence[str], value: str = "value"
                  _sum(F.col("nw")).alias("nw")))
 
 
+def saved_value_weights(readings: DataFrame, keys: Sequence[str], value: str = "value",
+                        weight: str = "weight", code: str = "comment_code") -> DataFrame:
+    """:func:`value_weights`, written once under the checkpoint folder.
+
+    The quantile plan reads these sums four times (totals, cut points and
+    twice through the buckets) with different column needs, which defeats
+    exchange reuse; reading a saved table instead keeps the cleaning,
+    weighting and summing of readings to a single pass, and a lost executor
+    re-reads the table rather than recomputing it.
+    """
+    return materialize(value_weights(readings, keys, value, weight, code), "value_weights")
+
+
 def group_totals(vw: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per group with a usable reading: total usable weight, flagged
     and non-detect weight, and the number of distinct usable values."""
@@ -135,7 +151,7 @@ def weighted_quantiles(readings: DataFrame, keys: Sequence[str],
     has a usable reading and every ``p`` in ``probs``."""
     keys = list(keys)
     if vw is None:
-        vw = value_weights(readings, keys, value, weight, code)
+        vw = saved_value_weights(readings, keys, value, weight, code)
     if totals is None:
         totals = group_totals(vw, keys)
     b = _bucketed(vw, totals, keys, bucket_rows, buckets, accuracy)
@@ -161,15 +177,17 @@ def weighted_quantiles(readings: DataFrame, keys: Sequence[str],
                     F.min_by("cum_start", "bucket").alias("cum_start"),
                     F.max("threshold").alias("threshold")))
 
-    # Sort only the target bucket of each (group, p).
-    cand = b.join(targets, keys + ["bucket"])
-    run_w = Window.partitionBy(*keys, "p").orderBy("value").rowsBetween(
+    # Sort each target bucket once (a bucket may hold several quantiles),
+    # then test every quantile's threshold against the running sums.
+    target_buckets = targets.select(*keys, "bucket").distinct()
+    rows = b.join(target_buckets, keys + ["bucket"], "left_semi")
+    run_w = Window.partitionBy(*keys, "bucket").orderBy("value").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    cand = cand.withColumn(
-        "run", (F.col("cum_start") + F.sum("uw").over(run_w).cast(SUM_TYPE)))
-    return (cand.groupBy(*keys, "p")
-            .agg(F.min(F.when(F.col("run") >= F.col("threshold"), F.col("value")))
-                 .alias("value")))
+    rows = rows.withColumn("run_in", F.sum("uw").over(run_w).cast(SUM_TYPE))
+    cand = rows.join(targets, keys + ["bucket"])
+    reached = (F.col("cum_start") + F.col("run_in")) >= F.col("threshold")
+    return (cand.where(reached).groupBy(*keys, "p")
+            .agg(F.min("value").alias("value")))
 
 
 def below_lod(totals: DataFrame, p: float) -> Column:
@@ -202,7 +220,8 @@ def summary_statistics(readings: DataFrame, keys: Sequence[str],
     """
     keys = list(keys)
     quantiles = {"median": 0.5, "p95": 0.95} if quantiles is None else quantiles
-    vw = value_weights(readings, keys, value, weight, code)
+    vw = (saved_value_weights(readings, keys, value, weight, code) if quantiles
+          else value_weights(readings, keys, value, weight, code))
     totals = group_totals(vw, keys)
     cols = [*keys]
     out = totals
