@@ -150,3 +150,25 @@ def detection_frequency_by_cycle(spark: SparkSession, data_dir: str) -> DataFram
 def metal_panel_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide metals file reshaped to long readings."""
     return readings.metal_readings(Tables(spark, data_dir).metal_panel)
+
+
+def request_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per urine and blood request, the participants and survey weight behind
+    its statistics: participants with a usable reading, flagged readings, and
+    the usable weight as a double. Requests without usable readings show 0."""
+    t = Tables(spark, data_dir)
+    req = all_requests(t)
+    r = requested_readings(t, req).join(req, report.REQUEST_KEY, "left_semi")
+    w = F.col("weight")
+    ok = w.isNotNull() & ~F.isnan(w) & (w > 0)
+    usable = ok & F.col("value").isNotNull()
+    per = r.groupBy(*report.REQUEST_KEY).agg(
+        F.count_distinct(F.when(usable, F.col("seqn"))).alias("participants"),
+        F.count(F.when(ok & F.col("comment_code").isin(0, 1), 1)).alias("flagged_readings"),
+        F.sum(F.when(usable, w.cast(stats.WEIGHT_TYPE))).cast(stats.SUM_TYPE)
+        .cast("double").alias("usable_weight"))
+    return req.join(per, report.REQUEST_KEY, "left").select(
+        *report.REQUEST_KEY,
+        F.coalesce("participants", F.lit(0)).alias("participants"),
+        F.coalesce("flagged_readings", F.lit(0)).alias("flagged_readings"),
+        F.coalesce("usable_weight", F.lit(0.0)).alias("usable_weight"))
