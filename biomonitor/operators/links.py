@@ -12,7 +12,7 @@ one hop only, by role:
   parent's self-link);
 - a listed Parent is measured through every analyte its edges reach.
 
-All tables here are small reference data; the joins are plain equi-joins that
+All tables here are small lookup tables; the joins are plain equi-joins that
 Spark broadcasts by size.
 """
 
