@@ -124,8 +124,11 @@ def group_totals(vw: DataFrame, keys: Sequence[str]) -> DataFrame:
         .where(F.col("n_values") > 0))
 
 
-def _bucketed(vw: DataFrame, totals: DataFrame, keys: Sequence[str],
-              bucket_rows: int, buckets: int, accuracy: int) -> DataFrame:
+def assign_buckets(vw: DataFrame, totals: DataFrame, keys: Sequence[str],
+                   bucket_rows: int, buckets: int, accuracy: int) -> DataFrame:
+    """Usable (group, value) rows with a bucket number: 0 for small groups,
+    ordered sketch-based ranges for groups with more than ``bucket_rows``
+    distinct values."""
     usable = vw.where(F.col("uw").isNotNull()).select(*keys, "value", "uw")
     large = totals.where(F.col("n_values") > bucket_rows).select(*keys)
     cut_probs = [i / buckets for i in range(1, buckets)]
@@ -154,7 +157,7 @@ def weighted_quantiles(readings: DataFrame, keys: Sequence[str],
         vw = saved_value_weights(readings, keys, value, weight, code)
     if totals is None:
         totals = group_totals(vw, keys)
-    b = _bucketed(vw, totals, keys, bucket_rows, buckets, accuracy)
+    b = assign_buckets(vw, totals, keys, bucket_rows, buckets, accuracy)
 
     # Cumulative weight at the end and start of each bucket (small table).
     bw = b.groupBy(*keys, "bucket").agg(_sum(F.col("uw")).alias("bw"))

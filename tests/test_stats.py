@@ -107,3 +107,27 @@ def test_properties(spark, rows, factor):
 def test_quantile_labels():
     assert stats.quantile_label(0.5) == "50%"
     assert stats.quantile_label(0.95) == "95%"
+
+
+def test_hot_group_is_split_into_bounded_buckets(spark):
+    # One group holds almost every row; it must be sorted bucket by bucket.
+    rng = random.Random(11)
+    rows = [("hot", float(i % 5000) + rng.random(), rng.choice([0, 1]), 1.0 + (i % 7))
+            for i in range(20000)]
+    rows += [("cold", float(i), 0, 1.0) for i in range(5)]
+    df = spark.createDataFrame(rows, SCHEMA).repartition(4)
+    vw = stats.value_weights(df, ["g"])
+    totals = stats.group_totals(vw, ["g"])
+    buckets = stats.assign_buckets(vw, totals, ["g"], bucket_rows=1000, buckets=32,
+                                   accuracy=10000)
+    sizes = {(r.g, r.bucket): r["count"] for r in buckets.groupBy("g", "bucket").count().collect()}
+    hot = [n for (g, _), n in sizes.items() if g == "hot"]
+    assert len(hot) >= 30 and max(hot) < 2 * 20000 / 32
+    assert [b for (g, b) in sizes if g == "cold"] == [0]
+    probs = [0.05, 0.5, 0.95]
+    q = stats.weighted_quantiles(df, ["g"], probs, bucket_rows=1000, buckets=32)
+    got = {(r.g, r.p): r.value for r in q.collect()}
+    for g in ("hot", "cold"):
+        mine = [(v, c, w) for gg, v, c, w in rows if gg == g]
+        for p in probs:
+            assert got[(g, p)] == brute_quantile(mine, p)
