@@ -55,6 +55,22 @@ def flag_variable(media: Column | str, file_name: Column | str,
     return expr.otherwise(F.concat(prefix, F.substring(variable, 4, 1 << 20), F.lit("LC")))
 
 
+def flag_name(file_name: str, variable: str) -> str | None:
+    """:func:`flag_variable` for plain strings (medium taken from the
+    ``URX``/``LBX`` prefix); None for names that are not result variables."""
+    if variable[:3] == "URX":
+        media = "Urine"
+    elif variable[:3] == "LBX":
+        media = "Blood"
+    else:
+        return None
+    if file_name in FLAG_BY_FILE:
+        return FLAG_BY_FILE[file_name]
+    if variable in FLAG_BY_VARIABLE:
+        return FLAG_BY_VARIABLE[variable]
+    return FLAG_PREFIX[media] + variable[3:] + "LC"
+
+
 def blood_weight_variable(file_name: Column | str) -> Column:
     """Sample weight column of a blood data file."""
     file_name = _col(file_name)

@@ -70,6 +70,10 @@ def test_read_file_in_row_ranges(spark):
                  if r.value is not None)
     assert got == [(100001, "URDABCLC", 0.0), (100001, "URXABC", 2.0), (100001, "WTSA2YR", 0.5),
                    (100002, "URDABCLC", 1.0), (100002, "WTSA2YR", -1.5)]
-    readings = transport.transport_readings(cells).collect()
+    readings = transport.transport_readings(spark, f"{folder}/*.xpt",
+                                            rows_per_partition=1).collect()
     assert sorted((r.seqn, r.value, r.comment_code, r.cycle_label) for r in readings) == [
         (100001, 2.0, 0, "2005-2006"), (100002, None, 1, "2005-2006")]
+    weights = transport.transport_weights(spark, f"{folder}/*.xpt").collect()
+    assert sorted((r.seqn, r.weight_variable, r.weight) for r in weights) == [
+        (100001, "WTSA2YR", 0.5), (100002, "WTSA2YR", -1.5)]
