@@ -10,7 +10,7 @@ which readings the statistics job reads.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from biomonitor.functions import cycles, naming
@@ -25,6 +25,61 @@ def codebook_rows(lab_codebook: DataFrame) -> DataFrame:
     return lab_codebook.select(*CODEBOOK_COLUMNS).distinct()
 
 
+# Curated fixes to the laboratory codebook, kept as rule tables so a curator
+# edits rows rather than code. A row the blood codebook lacks: ethylene oxide
+# (measured in red blood cells) in the 2017-2018 ETHOX_J file. Its columns are
+# media, dtxsid, chemical_name, casrn, analyte_description, variable_name,
+# data_file_name, file_description, cycle_label, units.
+CODEBOOK_ADDITIONS = [
+    ("Blood", "DTXSID0020600", "Ethylene oxide", "75-21-8", "Ethylene oxide", "LBXEOA",
+     "ETHOX_J", "Ethylene Oxide", "2017-2018", "pmol/g_Hb"),
+]
+# CAS numbers corrected by chemical name, as (media, chemical_name, casrn).
+CASRN_FIXES = [
+    ("Urine", "Enterolactone", "78473-71-9"),
+    ("Urine", "Triasulfuron", "82097-50-5"),
+]
+# Data file names entered with the wrong case, as (media, wrong, right).
+FILE_NAME_FIXES = [
+    ("Urine", "l26PP_B", "L26PP_B"),
+]
+
+ADDITION_COLUMNS = ["media", "dtxsid", "chemical_name", "casrn", "analyte_description",
+                    "variable_name", "data_file_name", "file_description", "cycle_label",
+                    "units"]
+
+
+def correction_tables(spark: SparkSession) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The curated rule tables as DataFrames: (additions, CAS fixes, file fixes)."""
+    additions = spark.createDataFrame(
+        CODEBOOK_ADDITIONS, ", ".join(f"{c} string" for c in ADDITION_COLUMNS))
+    casrn = spark.createDataFrame(CASRN_FIXES, "media string, chemical_name string, casrn string")
+    files = spark.createDataFrame(FILE_NAME_FIXES, "media string, wrong string, right string")
+    return additions, casrn, files
+
+
+def correct_codebook(lab_codebook: DataFrame, additions: DataFrame, casrn_fixes: DataFrame,
+                     file_fixes: DataFrame) -> DataFrame:
+    """The codebook with curated fixes applied, over ``CODEBOOK_COLUMNS``.
+
+    A CAS fix replaces the CAS number of every row of its medium and chemical
+    name; a file fix renames a data file of its medium; additions are appended
+    as they are (copies of rows already present collapse with them). The rule
+    tables are joined as ordinary tables, so the codebook is never collected
+    and the planner broadcasts the rules only when their size allows.
+    """
+    cb = lab_codebook.select(*CODEBOOK_COLUMNS)
+    fx = casrn_fixes.select("media", "chemical_name", F.col("casrn").alias("__casrn")).distinct()
+    ff = file_fixes.select("media", F.col("wrong").alias("data_file_name"),
+                           F.col("right").alias("__file")).distinct()
+    fixed = (cb.join(fx, ["media", "chemical_name"], "left")
+             .join(ff, ["media", "data_file_name"], "left")
+             .withColumns({"casrn": F.coalesce("__casrn", "casrn"),
+                           "data_file_name": F.coalesce("__file", "data_file_name")}))
+    added = additions.select(*CODEBOOK_COLUMNS)
+    return fixed.select(*CODEBOOK_COLUMNS).unionByName(added).distinct()
+
+
 def with_start_year(df: DataFrame, label: str = "cycle_label", out: str = "start_year") -> DataFrame:
     return df.withColumn(out, cycles.start_year(label))
 

@@ -34,6 +34,18 @@ def codebook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         "cycle_label", "start_year", "units")
 
 
+def curated_codebook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The codebook with the curated fixes applied: CAS numbers corrected by
+    chemical name, mis-cased file names renamed, and rows the codebook lacks
+    appended; distinct rows with the cycle start year."""
+    additions, casrn_fixes, file_fixes = catalog.correction_tables(spark)
+    cb = catalog.correct_codebook(Tables(spark, data_dir).lab_codebook, additions,
+                                  casrn_fixes, file_fixes)
+    return catalog.with_start_year(cb).select(
+        "media", "casrn", "dtxsid", "chemical_name", "variable_name", "data_file_name",
+        "cycle_label", "start_year", "units")
+
+
 def latest_cycle_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codebook rows in the latest usable cycle of each (medium, chemical)."""
     return catalog.latest_cycle_rows(Tables(spark, data_dir).lab_codebook).select(
