@@ -24,14 +24,15 @@ combines repeated values map-side. A window sorting each whole group would put
 a hot group (a third of all rows) in one task, so quantiles are found by
 bucketed selection instead:
 
-1. groups with more than ``bucket_rows`` distinct values get approximate cut
-   points (``percentile_approx``, a mergeable sketch aggregated map-side) and
-   every value a bucket number; small groups are one bucket;
-2. bucket weights are summed and accumulated over a small
+1. groups with at most ``bucket_rows`` distinct values are sorted whole, each
+   in its own window partition;
+2. larger groups get approximate cut points (``percentile_approx``, a
+   mergeable sketch aggregated map-side) and every value a bucket number;
+3. bucket weights are summed and accumulated over a small
    (groups x buckets) table, which locates the bucket holding each target;
-3. only the target buckets are sorted, each once in its own window partition,
-   and the bucket's starting weight plus the running sum is tested against
-   every quantile that falls in it.
+4. only the rows of target buckets are kept (saved under the checkpoint
+   folder) and searched again from step 1, with the weight before the bucket
+   carried as an offset, for up to ``levels`` levels.
 
 The answer is exact whatever the cut points are; they only balance the work.
 """
@@ -57,6 +58,9 @@ DEFAULT_BUCKET_ROWS = 200_000
 # Number of buckets for a large group, and the sketch accuracy for the cuts.
 DEFAULT_BUCKETS = 128
 DEFAULT_ACCURACY = 10_000
+# Times a large group is split again; each level divides it by about
+# DEFAULT_BUCKETS, so three levels reach two million-fold.
+DEFAULT_LEVELS = 3
 
 MEDIAN_P95 = (0.5, 0.95)
 
@@ -125,20 +129,76 @@ def group_totals(vw: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def assign_buckets(vw: DataFrame, totals: DataFrame, keys: Sequence[str],
-                   bucket_rows: int, buckets: int, accuracy: int) -> DataFrame:
-    """Usable (group, value) rows with a bucket number: 0 for small groups,
-    ordered sketch-based ranges for groups with more than ``bucket_rows``
-    distinct values."""
+                   bucket_rows: int, buckets: int, accuracy: int,
+                   out: str = "bucket") -> DataFrame:
+    """Usable (group, value) rows with a bucket number in column ``out``: 0
+    for small groups, ordered sketch-based ranges for groups with more than
+    ``bucket_rows`` distinct values (``totals.n_values``)."""
     usable = vw.where(F.col("uw").isNotNull()).select(*keys, "value", "uw")
     large = totals.where(F.col("n_values") > bucket_rows).select(*keys)
     cut_probs = [i / buckets for i in range(1, buckets)]
     cuts = (usable.join(large, list(keys), "left_semi")
             .groupBy(*keys)
-            .agg(F.percentile_approx("value", cut_probs, accuracy).alias("cuts")))
-    bucket = F.when(F.col("cuts").isNull(), F.lit(0)).otherwise(
-        F.size(F.filter("cuts", lambda c: c < F.col("value"))))
+            .agg(F.percentile_approx("value", cut_probs, accuracy).alias("__cuts")))
+    bucket = F.when(F.col("__cuts").isNull(), F.lit(0)).otherwise(
+        F.size(F.filter("__cuts", lambda c: c < F.col("value"))))
     return (usable.join(cuts, list(keys), "left")
-            .select(*keys, "value", "uw", bucket.alias("bucket")))
+            .select(*keys, "value", "uw", bucket.alias(out)))
+
+
+def _sorted_select(rows: DataFrame, keys: list[str], targets: DataFrame) -> DataFrame:
+    """Sort each group once; per target, the smallest value whose running
+    weight plus the target's ``offset`` reaches its ``threshold``."""
+    run_w = Window.partitionBy(*keys).orderBy("value").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    ranked = rows.withColumn("__run", F.sum("uw").over(run_w).cast(SUM_TYPE))
+    reached = (F.col("offset") + F.col("__run")) >= F.col("threshold")
+    return (ranked.join(targets, keys).where(reached)
+            .groupBy(*keys, "p").agg(F.min("value").alias("value")))
+
+
+def _select(rows: DataFrame, counts: DataFrame, keys: list[str], targets: DataFrame,
+            bucket_rows: int, buckets: int, accuracy: int, levels: int) -> DataFrame:
+    """``keys..., p, value`` for every target ``(keys..., p, threshold, offset)``.
+
+    Groups with at most ``bucket_rows`` distinct values are sorted whole.
+    Larger groups are cut into ``buckets`` ordered ranges; bucket weights
+    locate the range holding each target, and only those ranges are saved
+    and searched again, one level down, with the weight before the range
+    added to the target's offset. Each level divides a hot group by about
+    ``buckets``, so after a few levels every sorted piece is small; the
+    search stops as soon as no group is large (a one-row check).
+    """
+    large = counts.where(F.col("n_values") > bucket_rows).select(*keys)
+    if levels <= 0 or large.isEmpty():
+        return _sorted_select(rows, keys, targets)
+    small = _sorted_select(rows.join(large, keys, "left_anti"), keys, targets)
+
+    level = f"__bucket{levels}"
+    big = assign_buckets(rows.join(large, keys, "left_semi"), counts, keys, bucket_rows,
+                         buckets, accuracy, out=level)
+    # Cumulative weight at the end of each bucket (a groups x buckets table).
+    bw = big.groupBy(*keys, level).agg(_sum(F.col("uw")).alias("__bw"))
+    cum_w = Window.partitionBy(*keys).orderBy(level).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    bw = bw.withColumn("__end", F.sum("__bw").over(cum_w).cast(SUM_TYPE))
+    # The first bucket whose end reaches the threshold holds the target.
+    hit = (F.col("offset") + F.col("__end")) >= F.col("threshold")
+    before = (F.col("offset") + F.col("__end") - F.col("__bw")).cast(SUM_TYPE)
+    found = (bw.join(targets, keys).where(hit)
+             .groupBy(*keys, "p")
+             .agg(F.min(level).alias(level),
+                  F.min_by(before, level).alias("offset"),
+                  F.max("threshold").alias("threshold")))
+    sub_keys = keys + [level]
+    # A bucket may hold several targets; its rows are kept once.
+    sub_rows = materialize(
+        big.join(found.select(*sub_keys).distinct(), sub_keys, "left_semi"),
+        "quantile_buckets")
+    sub_counts = sub_rows.groupBy(*sub_keys).agg(F.count("*").alias("n_values"))
+    deeper = _select(sub_rows, sub_counts, sub_keys, found, bucket_rows, buckets, accuracy,
+                     levels - 1)
+    return small.unionByName(deeper.drop(level))
 
 
 def weighted_quantiles(readings: DataFrame, keys: Sequence[str],
@@ -148,6 +208,7 @@ def weighted_quantiles(readings: DataFrame, keys: Sequence[str],
                        bucket_rows: int = DEFAULT_BUCKET_ROWS,
                        buckets: int = DEFAULT_BUCKETS,
                        accuracy: int = DEFAULT_ACCURACY,
+                       levels: int = DEFAULT_LEVELS,
                        vw: DataFrame | None = None,
                        totals: DataFrame | None = None) -> DataFrame:
     """Long result: ``keys..., p, value`` with ``Q(p)`` for every group that
@@ -157,40 +218,14 @@ def weighted_quantiles(readings: DataFrame, keys: Sequence[str],
         vw = saved_value_weights(readings, keys, value, weight, code)
     if totals is None:
         totals = group_totals(vw, keys)
-    b = assign_buckets(vw, totals, keys, bucket_rows, buckets, accuracy)
-
-    # Cumulative weight at the end and start of each bucket (small table).
-    bw = b.groupBy(*keys, "bucket").agg(_sum(F.col("uw")).alias("bw"))
-    cum_w = Window.partitionBy(*keys).orderBy("bucket").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    bw = bw.withColumn("cum_end", F.sum("bw").over(cum_w).cast(SUM_TYPE))
-    bw = bw.withColumn("cum_start", (F.col("cum_end") - F.col("bw")).cast(SUM_TYPE))
-
+    rows = vw.where(F.col("uw").isNotNull()).select(*keys, "value", "uw")
     plist = F.array(*[F.struct(F.lit(float(p)).alias("p"), prob_literal(p).alias("pd"))
                       for p in probs])
-    thr = (totals.select(*keys, "total", F.explode(plist).alias("pp"))
-           .select(*keys, F.col("pp.p").alias("p"),
-                   (F.col("total") * F.col("pp.pd")).alias("threshold")))
-
-    # The first bucket whose end reaches the threshold holds Q(p).
-    targets = (bw.join(thr, keys)
-               .where(F.col("cum_end") >= F.col("threshold"))
-               .groupBy(*keys, "p")
-               .agg(F.min("bucket").alias("bucket"),
-                    F.min_by("cum_start", "bucket").alias("cum_start"),
-                    F.max("threshold").alias("threshold")))
-
-    # Sort each target bucket once (a bucket may hold several quantiles),
-    # then test every quantile's threshold against the running sums.
-    target_buckets = targets.select(*keys, "bucket").distinct()
-    rows = b.join(target_buckets, keys + ["bucket"], "left_semi")
-    run_w = Window.partitionBy(*keys, "bucket").orderBy("value").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    rows = rows.withColumn("run_in", F.sum("uw").over(run_w).cast(SUM_TYPE))
-    cand = rows.join(targets, keys + ["bucket"])
-    reached = (F.col("cum_start") + F.col("run_in")) >= F.col("threshold")
-    return (cand.where(reached).groupBy(*keys, "p")
-            .agg(F.min("value").alias("value")))
+    targets = (totals.select(*keys, "total", F.explode(plist).alias("pp"))
+               .select(*keys, F.col("pp.p").alias("p"),
+                       (F.col("total") * F.col("pp.pd")).alias("threshold"),
+                       F.lit(0).cast(SUM_TYPE).alias("offset")))
+    return _select(rows, totals, keys, targets, bucket_rows, buckets, accuracy, levels)
 
 
 def below_lod(totals: DataFrame, p: float) -> Column:

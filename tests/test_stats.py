@@ -131,3 +131,23 @@ def test_hot_group_is_split_into_bounded_buckets(spark):
         mine = [(v, c, w) for gg, v, c, w in rows if gg == g]
         for p in probs:
             assert got[(g, p)] == brute_quantile(mine, p)
+
+
+def test_repeated_splits_stay_exact(spark):
+    # A hot group far above the bucket size is split level by level; the
+    # last level sorts whatever is left, so any number of levels is exact.
+    rng = random.Random(5)
+    rows = [("hot", round(rng.lognormvariate(0, 1), 4), rng.choice([0, 1, None]),
+             rng.choice([0.5, 1.0, 2.25, 7.0])) for _ in range(6000)]
+    rows += [("warm", float(i % 300), 0, 1.0) for i in range(900)]
+    rows += [("cold", 3.0, 1, 2.0), ("cold", None, 0, 1.0)]
+    df = spark.createDataFrame(rows, SCHEMA).repartition(4)
+    probs = [0.01, 0.5, 0.95, 0.99]
+    for levels in (1, 2, 4):
+        q = stats.weighted_quantiles(df, ["g"], probs, bucket_rows=40, buckets=6,
+                                     levels=levels)
+        got = {(r.g, r.p): r.value for r in q.collect()}
+        for g in ("hot", "warm", "cold"):
+            mine = [(v, c, w) for gg, v, c, w in rows if gg == g]
+            for p in probs:
+                assert got[(g, p)] == brute_quantile(mine, p), (g, p, levels)
