@@ -8,7 +8,7 @@ blood requests go through the same single aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from biomonitor.functions import cycles, text
@@ -135,3 +135,62 @@ def exposure_ranking(combined: DataFrame) -> DataFrame:
     w = Window.orderBy(F.desc("max_detection"))
     return per.select("casrn", "max_detection",
                       F.dense_rank().over(w).cast("int").alias("rank"), "analytes")
+
+
+def cycle_changes(per_cycle: DataFrame, median_tolerance: float,
+                  frequency_tolerance: float) -> DataFrame:
+    """Per variable, its last two cycles side by side, with change flags.
+
+    ``per_cycle`` has one row per (variable_name, cycle_label) with
+    ``median``, ``median_below_lod`` and ``detection_frequency``. Cycles whose
+    label gives no start year are left out; variables with fewer than two
+    remaining cycles get no row.
+
+    - ``median_change`` is (latest - previous) / previous, null when the
+      previous median is 0; ``median_moved`` is true when its size exceeds
+      ``median_tolerance`` (or, from a 0 median, when the latest is not 0),
+      and null when either median is below the detection limit, since a
+      censored median is a fill value, not a level.
+    - ``frequency_change`` is the difference of detection frequencies;
+      ``frequency_moved`` is true when its size exceeds
+      ``frequency_tolerance``, null when either frequency is null.
+    """
+    y = cycles.start_year("cycle_label")
+    dated = per_cycle.withColumn("start_year", y).where(F.col("start_year").isNotNull())
+    # One row per survey cycle of a variable, so each window partition is a
+    # handful of rows however large the readings are.
+    w = Window.partitionBy("variable_name").orderBy(F.desc("start_year"), F.desc("cycle_label"))
+    recent = dated.withColumn("__n", F.row_number().over(w)).where(F.col("__n") <= 2)
+
+    def pick(n: int, c: str) -> Column:
+        return F.max(F.when(F.col("__n") == n, F.col(c)))
+
+    pair = recent.groupBy("variable_name").agg(
+        pick(1, "cycle_label").alias("latest_cycle"),
+        pick(2, "cycle_label").alias("previous_cycle"),
+        pick(1, "median").alias("latest_median"),
+        pick(2, "median").alias("previous_median"),
+        pick(1, "median_below_lod").alias("latest_median_below_lod"),
+        pick(2, "median_below_lod").alias("previous_median_below_lod"),
+        pick(1, "detection_frequency").alias("latest_detection_frequency"),
+        pick(2, "detection_frequency").alias("previous_detection_frequency"))
+    pair = pair.where(F.col("previous_cycle").isNotNull())
+
+    latest, previous = F.col("latest_median"), F.col("previous_median")
+    median_change = F.when(previous != 0, (latest - previous) / F.abs(previous))
+    censored = (F.coalesce("latest_median_below_lod", F.lit(False))
+                | F.coalesce("previous_median_below_lod", F.lit(False)))
+    median_moved = F.when(~censored, F.when(previous != 0,
+                                           F.abs(median_change) > median_tolerance)
+                          .otherwise(latest != 0))
+    frequency_change = F.bround(F.col("latest_detection_frequency")
+                                - F.col("previous_detection_frequency"),
+                                stats.FREQUENCY_DECIMALS)
+    return pair.select(
+        "variable_name", "previous_cycle", "latest_cycle",
+        "previous_median", "latest_median",
+        "previous_median_below_lod", "latest_median_below_lod",
+        median_change.alias("median_change"), median_moved.alias("median_moved"),
+        "previous_detection_frequency", "latest_detection_frequency",
+        frequency_change.alias("frequency_change"),
+        (F.abs(frequency_change) > frequency_tolerance).alias("frequency_moved"))

@@ -27,6 +27,12 @@ AGE_BANDS = [("0-5", 0, 5), ("6-11", 6, 11), ("12-19", 12, 19), ("20-39", 20, 39
              ("40-59", 40, 59), ("60+", 60, None)]
 UNKNOWN = "unknown"
 
+# Movement between a variable's last two cycles worth flagging: the weighted
+# median by more than this fraction of its previous level, the detection
+# frequency by more than this many points (as a fraction).
+MEDIAN_TOLERANCE = 0.25
+FREQUENCY_TOLERANCE = 0.10
+
 
 def all_readings(t: Tables, with_cycle: bool = False) -> DataFrame:
     return readings.weighted_readings(t.lab_readings, t.lab_weights, t.metal_panel,
@@ -110,6 +116,16 @@ def cycle_trend_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("readers", F.lit(0)).alias("readers"))
 
 
+def cycle_change_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per variable, whether its weighted median or detection frequency moved
+    by more than a tolerance between its last two cycles. Statistics pool the
+    files of a cycle, as a cycle is one survey wave."""
+    r = all_readings(Tables(spark, data_dir), with_cycle=True)
+    per_cycle = stats.summary_statistics(r, ["variable_name", "cycle_label"],
+                                         quantiles={"median": 0.5})
+    return report.cycle_changes(per_cycle, MEDIAN_TOLERANCE, FREQUENCY_TOLERANCE)
+
+
 def age_band(age: Column) -> Column:
     expr = F.when(age.isNull(), F.lit(UNKNOWN))
     for label, lo, hi in AGE_BANDS:

@@ -77,3 +77,33 @@ def test_blood_rows_take_the_chemical_as_analyte(spark):
     assert all(r.analyte_casrn == r.casrn and r.analyte_is_listed == 1 for r in rows)
     assert sorted(r.median is None for r in rows) == [False, True]
     assert {r.most_recent_cycle for r in rows} == {"2017-2018"}
+
+
+def test_cycle_changes(spark):
+    rows = [
+        # moved median (+50%), steady frequency; the oldest cycle is ignored
+        ("A", "2011-2012", 9.0, False, 0.5), ("A", "2013-2014", 2.0, False, 0.5),
+        ("A", "2015-2016", 3.0, False, 0.55),
+        # steady median, frequency drops 0.3; an unknown label does not count
+        ("B", "2013-2014", 4.0, False, 0.9), ("B", "2015-2016", 4.4, False, 0.6),
+        ("B", "unknown", 100.0, False, 0.0),
+        # censored latest median: movement unknown; a null frequency
+        ("C", "2013-2014", 1.0, False, 0.8), ("C", "2015-2016", 0.2, True, None),
+        # from a zero median
+        ("D", "2013-2014", 0.0, None, None), ("D", "2015-2016", 0.5, None, None),
+        # one cycle only: no row
+        ("E", "2015-2016", 1.0, False, 1.0),
+    ]
+    per_cycle = spark.createDataFrame(
+        rows, "variable_name string, cycle_label string, median double, "
+              "median_below_lod boolean, detection_frequency double")
+    got = {r.variable_name: r for r in report.cycle_changes(per_cycle, 0.25, 0.1).collect()}
+    assert sorted(got) == ["A", "B", "C", "D"]
+    a, b, c, d = got["A"], got["B"], got["C"], got["D"]
+    assert (a.previous_cycle, a.latest_cycle) == ("2013-2014", "2015-2016")
+    assert a.median_change == 0.5 and a.median_moved is True
+    assert a.frequency_change == 0.05 and a.frequency_moved is False
+    assert b.median_moved is False and b.frequency_change == -0.3 and b.frequency_moved is True
+    assert b.latest_cycle == "2015-2016"
+    assert c.median_moved is None and c.frequency_change is None and c.frequency_moved is None
+    assert d.median_change is None and d.median_moved is True
