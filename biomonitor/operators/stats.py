@@ -140,10 +140,20 @@ def assign_buckets(vw: DataFrame, totals: DataFrame, keys: Sequence[str],
     cuts = (usable.join(large, list(keys), "left_semi")
             .groupBy(*keys)
             .agg(F.percentile_approx("value", cut_probs, accuracy).alias("__cuts")))
-    bucket = F.when(F.col("__cuts").isNull(), F.lit(0)).otherwise(
-        F.size(F.filter("__cuts", lambda c: c < F.col("value"))))
-    return (usable.join(cuts, list(keys), "left")
-            .select(*keys, "value", "uw", bucket.alias(out)))
+    # The bucket is the number of cut points below the value, found by a
+    # binary search over the sorted cuts: log2(buckets) comparisons per row.
+    # Each step is its own column so every step reads the previous result
+    # once, and a group without cuts (null) stays in bucket 0.
+    b = usable.join(cuts, list(keys), "left").withColumn(out, F.lit(0))
+    step = 1
+    while step * 2 < buckets:
+        step *= 2
+    while step >= 1:
+        ahead = F.col(out) + F.lit(step)
+        b = b.withColumn(out, F.when(F.try_element_at("__cuts", ahead) < F.col("value"), ahead)
+                         .otherwise(F.col(out)))
+        step //= 2
+    return b.select(*keys, "value", "uw", out)
 
 
 def _sorted_select(rows: DataFrame, keys: list[str], targets: DataFrame) -> DataFrame:
