@@ -65,11 +65,11 @@ def test_plain_number_text(spark):
 def test_codebook_corrections(spark):
     cols = ", ".join(f"{c} string" for c in catalog.CODEBOOK_COLUMNS)
     cb = spark.createDataFrame(
-        [("Urine", "D1", "Enterolactone", "1-11-1", "URXENL", "PHYTO_B", "01-02", "ng/mL"),
-         ("Blood", "D1", "Enterolactone", "1-11-1", "LBXENL", "B_F", "2009-2010", "ng/mL"),
-         ("Urine", "D2", "Other", "2-22-2", "URXOTH", "l26PP_B", "01-02", "ug/L"),
-         ("Urine", "D2", "Other", "2-22-2", None, "l26PP_B", "01-02", "ug/L"),
-         ("Blood", "D3", "Other", "2-22-2", "LBXOTH", "l26PP_B", "2009-2010", "ug/L"),
+        [("Urine", "DTX1", "Enterolactone", "1-11-1", "URXENL", "PHYTO_B", "01-02", "ng/mL"),
+         ("Blood", "DTX1", "Enterolactone", "1-11-1", "LBXENL", "B_F", "2009-2010", "ng/mL"),
+         ("Urine", "DTX2", "Other", "2-22-2", "URXOTH", "l26PP_B", "01-02", "ug/L"),
+         ("Urine", "DTX2", "Other", "2-22-2", None, "l26PP_B", "01-02", "ug/L"),
+         ("Blood", "DTX3", "Other", "2-22-2", "LBXOTH", "l26PP_B", "2009-2010", "ug/L"),
          # a copy of the appended row already present collapses with it
          ("Blood", "DTXSID0020600", "Ethylene oxide", "75-21-8", "LBXEOA", "ETHOX_J",
           "2017-2018", "pmol/g_Hb")],
@@ -80,11 +80,11 @@ def test_codebook_corrections(spark):
 
     got = [tuple(r) for r in catalog.correct_codebook(cb, additions, casrn, files).collect()]
     want = [
-        ("Urine", "D1", "Enterolactone", "78473-71-9", "URXENL", "PHYTO_B", "01-02", "ng/mL"),
-        ("Blood", "D1", "Enterolactone", "1-11-1", "LBXENL", "B_F", "2009-2010", "ng/mL"),
-        ("Urine", "D2", "Other", "2-22-2", "URXOTH", "L26PP_B", "01-02", "ug/L"),
-        ("Urine", "D2", "Other", "2-22-2", None, "L26PP_B", "01-02", "ug/L"),
-        ("Blood", "D3", "Other", "2-22-2", "LBXOTH", "l26PP_B", "2009-2010", "ug/L"),
+        ("Urine", "DTX1", "Enterolactone", "78473-71-9", "URXENL", "PHYTO_B", "01-02", "ng/mL"),
+        ("Blood", "DTX1", "Enterolactone", "1-11-1", "LBXENL", "B_F", "2009-2010", "ng/mL"),
+        ("Urine", "DTX2", "Other", "2-22-2", "URXOTH", "L26PP_B", "01-02", "ug/L"),
+        ("Urine", "DTX2", "Other", "2-22-2", None, "L26PP_B", "01-02", "ug/L"),
+        ("Blood", "DTX3", "Other", "2-22-2", "LBXOTH", "l26PP_B", "2009-2010", "ug/L"),
         ("Blood", "DTXSID0020600", "Ethylene oxide", "75-21-8", "LBXEOA", "ETHOX_J",
          "2017-2018", "pmol/g_Hb")]
     assert sorted(got, key=order) == sorted(want, key=order)
