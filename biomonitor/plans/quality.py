@@ -7,7 +7,7 @@ codebook entry or participant, and how many readings carry a usable weight.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biomonitor.operators import readings
@@ -94,20 +94,25 @@ def censoring_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def copies_audit(lab_readings: DataFrame) -> DataFrame:
     """Per data file: rows, exact copies, superseded corrections and kept
-    reading keys (rows = copies + superseded + kept)."""
-    d = lab_readings.groupBy(*lab_readings.columns).agg(F.count("*").alias("n"))
-    latest = F.max("loaded_at").over(Window.partitionBy(*readings.READING_KEY))
-    d = d.withColumn("superseded", (F.col("loaded_at") < latest).cast("long"))
-    per_key = d.groupBy("data_file_name", "seqn", "variable_name").agg(
-        F.sum("n").alias("rows"), F.count("*").alias("distinct_rows"),
-        F.sum("superseded").alias("superseded"))
+    reading keys (rows = copies + superseded + kept).
+
+    Rows equal in reading key and ``loaded_at`` are copies, so each distinct
+    row is one delivery of its key: the latest delivery is kept and every
+    earlier one is superseded. Counting deliveries per key therefore needs no
+    window, and the shuffles carry only the key and delivery time, with
+    copies combined map-side before the first one.
+    """
+    per_delivery = lab_readings.groupBy(*readings.READING_KEY, "loaded_at").agg(
+        F.count("*").alias("n"))
+    per_key = per_delivery.groupBy(*readings.READING_KEY).agg(
+        F.sum("n").alias("rows"), F.count("*").alias("deliveries"))
     per_file = per_key.groupBy("data_file_name").agg(
-        F.sum("rows").alias("rows"), F.sum("distinct_rows").alias("distinct_rows"),
-        F.sum("superseded").alias("superseded"), F.count("*").alias("kept"))
+        F.sum("rows").alias("rows"), F.sum("deliveries").alias("deliveries"),
+        F.count("*").alias("kept"))
     return per_file.select(
         "data_file_name", F.col("rows").cast("long").alias("rows"),
-        (F.col("rows") - F.col("distinct_rows")).cast("long").alias("copies"),
-        F.col("superseded").cast("long").alias("superseded"),
+        (F.col("rows") - F.col("deliveries")).cast("long").alias("copies"),
+        (F.col("deliveries") - F.col("kept")).cast("long").alias("superseded"),
         F.col("kept").cast("long").alias("kept"))
 
 

@@ -35,3 +35,4 @@ def test_report_job_reads_only_requested_variables(spark, small_dir):
     urine = report.urine_statistics(spark, small_dir)
     plan = _plan(urine)
     assert "CartesianProduct" not in plan
+
