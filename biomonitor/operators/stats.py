@@ -227,7 +227,7 @@ def weighted_quantiles(readings: DataFrame, keys: Sequence[str],
     if vw is None:
         vw = saved_value_weights(readings, keys, value, weight, code)
     if totals is None:
-        totals = group_totals(vw, keys)
+        totals = materialize(group_totals(vw, keys), "group_totals")
     rows = vw.where(F.col("uw").isNotNull()).select(*keys, "value", "uw")
     plist = F.array(*[F.struct(F.lit(float(p)).alias("p"), prob_literal(p).alias("pd"))
                       for p in probs])
@@ -270,7 +270,11 @@ def summary_statistics(readings: DataFrame, keys: Sequence[str],
     quantiles = {"median": 0.5, "p95": 0.95} if quantiles is None else quantiles
     vw = (saved_value_weights(readings, keys, value, weight, code) if quantiles
           else value_weights(readings, keys, value, weight, code))
-    totals = group_totals(vw, keys)
+    # With quantiles the totals are read by several steps (the large-group
+    # check, the thresholds, the output); saving them (one row per group)
+    # keeps the per-value sums to a single aggregation.
+    totals = (materialize(group_totals(vw, keys), "group_totals") if quantiles
+              else group_totals(vw, keys))
     cols = [*keys]
     out = totals
     if quantiles:
