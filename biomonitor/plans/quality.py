@@ -122,11 +122,18 @@ def reading_copies_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings landing more than a year after their file's first delivery."""
-    d = Tables(spark, data_dir).lab_readings.distinct()
-    release = d.groupBy("data_file_name").agg(F.min("loaded_at").alias("release"))
-    late = d.join(release, "data_file_name").where(
-        F.col("loaded_at") > F.col("release") + F.expr(f"INTERVAL {LATE_AFTER_DAYS} DAYS"))
+    """Readings landing more than a year after their file's first delivery.
+
+    The release date is a per-file minimum (combined map-side, one row per
+    file), so rows are filtered to late ones before any copies are removed:
+    only late rows are shuffled for the distinct step.
+    """
+    lr = Tables(spark, data_dir).lab_readings
+    release = lr.groupBy("data_file_name").agg(F.min("loaded_at").alias("release"))
+    late = (lr.join(release, "data_file_name")
+            .where(F.col("loaded_at") > F.col("release")
+                   + F.expr(f"INTERVAL {LATE_AFTER_DAYS} DAYS"))
+            .select(*lr.columns).distinct())
     return late.groupBy("data_file_name").agg(
         F.count("*").alias("late_rows"), F.min("loaded_at").alias("first_late"),
         F.max("loaded_at").alias("last_late"))
