@@ -162,19 +162,29 @@ def participants_without_results(spark: SparkSession, data_dir: str) -> DataFram
         F.count(F.when(F.col("seen").isNull(), 1)).alias("without_results"))
 
 
-def cycle_mismatch_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def cycle_mismatches(lab_readings: DataFrame, participants: DataFrame) -> DataFrame:
     """Readings of an unknown participant or of another cycle than the
-    participant's."""
-    t = Tables(spark, data_dir)
-    d = t.lab_readings.distinct()
-    people = t.participants.select("seqn", F.col("cycle_label").alias("p_cycle"),
-                                   F.lit(1).alias("known"))
-    j = d.join(people, "seqn", "left")
+    participant's, one row per distinct reading row.
+
+    Participants are unique by ``seqn``, so the lookup never multiplies rows
+    and can run before copies are removed: the join is the only shuffle of
+    all readings, and only problem rows are shuffled again to drop copies.
+    """
+    people = participants.select("seqn", F.col("cycle_label").alias("p_cycle"),
+                                 F.lit(1).alias("known"))
     problem = (F.when(F.col("known").isNull(), "no participant")
                .when(F.col("cycle_label") != F.col("p_cycle"), "other cycle"))
-    return (j.withColumn("problem", problem).where(F.col("problem").isNotNull())
-            .select("seqn", "data_file_name", "variable_name", "cycle_label", "loaded_at",
-                    "problem"))
+    flagged = (lab_readings.join(people, "seqn", "left").withColumn("problem", problem)
+               .where(F.col("problem").isNotNull())
+               .select(*lab_readings.columns, "problem").distinct())
+    return flagged.select("seqn", "data_file_name", "variable_name", "cycle_label", "loaded_at",
+                          "problem")
+
+
+def cycle_mismatch_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings whose participant is unknown or took part in another cycle."""
+    t = Tables(spark, data_dir)
+    return cycle_mismatches(t.lab_readings, t.participants)
 
 
 def attach_demographics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,3 +23,18 @@ def test_copies_audit_counts(spark):
     got = {r.data_file_name: (r.rows, r.copies, r.superseded, r.kept)
            for r in quality.copies_audit(df).collect()}
     assert got == {"F_A": (7, 3, 2, 2), "F_B": (1, 0, 0, 1)}
+
+
+def test_cycle_mismatches(spark):
+    t1, t2 = dt.datetime(2020, 1, 1), dt.datetime(2021, 1, 1)
+    readings = spark.createDataFrame([
+        (1, "F_J", "2017-2018", "V1", 1.0, 0, t1, "a"),   # matches its participant
+        (2, "F_J", "2017-2018", "V1", 1.0, 0, t1, "a"),   # participant of another cycle
+        (2, "F_J", "2017-2018", "V1", 1.0, 0, t1, "a"),   # a copy: counted once
+        (2, "F_J", "2017-2018", "V1", 9.0, 0, t1, "b"),   # another distinct row, same output
+        (3, "F_J", "2017-2018", "V2", None, None, t2, "a"),  # unknown participant
+    ], SCHEMAS["lab_readings"])
+    people = spark.createDataFrame(
+        [(1, "2017-2018", 1, 30, 1.0), (2, "2015-2016", 2, 40, 1.0)], SCHEMAS["participants"])
+    got = sorted((r.seqn, r.problem) for r in quality.cycle_mismatches(readings, people).collect())
+    assert got == [(2, "other cycle"), (2, "other cycle"), (3, "no participant")]
