@@ -1,5 +1,7 @@
 """Weighted quantiles, censoring flags and detection frequencies."""
 
+import glob
+import os
 import random
 
 import pytest
@@ -7,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from biomonitor.operators import stats
+from biomonitor.session import checkpoint_root, local_path
 
 SCHEMA = "g string, value double, comment_code int, weight double"
 
@@ -151,3 +154,19 @@ def test_repeated_splits_stay_exact(spark):
             mine = [(v, c, w) for gg, v, c, w in rows if gg == g]
             for p in probs:
                 assert got[(g, p)] == brute_quantile(mine, p), (g, p, levels)
+
+
+def test_sorted_pieces_are_bounded(spark):
+    # Each level keeps only the bucket holding a target and splits it again;
+    # the pieces finally sorted must hold at most bucket_rows values.
+    root = os.path.join(local_path(checkpoint_root(spark)), "biomonitor")
+    before = set(glob.glob(os.path.join(root, "quantile_buckets-*")))
+    rows = [("hot", float(i), 0, 1.0) for i in range(6000)]
+    df = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    q = stats.weighted_quantiles(df, ["g"], [0.5], bucket_rows=40, buckets=6, levels=5)
+    assert [r.value for r in q.collect()] == [2999.0]
+    saved = sorted(set(glob.glob(os.path.join(root, "quantile_buckets-*"))) - before)
+    deepest = max((spark.read.parquet(os.path.join(p, "data")) for p in saved),
+                  key=lambda d: len(d.columns))
+    pieces = deepest.groupBy(*[c for c in deepest.columns if c not in ("value", "uw")]).count()
+    assert 0 < max(r["count"] for r in pieces.collect()) <= 40
