@@ -2,7 +2,7 @@
 
 Each ``NAME.sql`` states one query over the input tables registered as views.
 A token ``{{frag}}`` inside it stands for the common table expressions kept
-in ``frag.cte.sql``.
+in ``frag.cte.sql``, which may themselves use tokens.
 """
 
 from __future__ import annotations
@@ -22,6 +22,11 @@ def names() -> list[str]:
 
 
 def load(name: str) -> str:
-    """The complete SQL text of query ``name``."""
-    return re.sub(r"\{\{(\w+)\}\}", lambda m: _read(f"{m.group(1)}.cte.sql").strip(),
-                  _read(f"{name}.sql"))
+    """The complete SQL text of query ``name``; fragments may use fragments."""
+    text = _read(f"{name}.sql")
+    while True:
+        expanded = re.sub(r"\{\{(\w+)\}\}",
+                          lambda m: _read(f"{m.group(1)}.cte.sql").strip(), text)
+        if expanded == text:
+            return text
+        text = expanded
