@@ -23,7 +23,11 @@ def names() -> list[str]:
 
 def load(name: str) -> str:
     """The complete SQL text of query ``name``; fragments may use fragments."""
-    text = _read(f"{name}.sql")
+    return expand(_read(f"{name}.sql"))
+
+
+def expand(text: str) -> str:
+    """``text`` with every ``{{frag}}`` token replaced by its fragment."""
     while True:
         expanded = re.sub(r"\{\{(\w+)\}\}",
                           lambda m: _read(f"{m.group(1)}.cte.sql").strip(), text)
