@@ -103,6 +103,15 @@ def passes(policy: str) -> Column:
     return F.col("failures").bitwiseAND(F.lit(policy_mask(policy))) == 0
 
 
+def passing(ledger: DataFrame, policy: str) -> DataFrame:
+    """The ledger rows that pass the policy.
+
+    Rows are dropped by exploding an empty value: a plain filter would be moved
+    below the measurements and repeat their work in its condition.
+    """
+    return ledger.withColumn("__passes", F.explode(F.when(passes(policy), F.array(F.lit(True))))).drop("__passes")
+
+
 def ablation(ledger: DataFrame, policy: str) -> DataFrame:
     """Per rule of the policy: documents that fail it, and documents that only
     this rule rejects (what leaving the rule out would bring back).
