@@ -16,6 +16,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,33 +107,36 @@ def prefix_keys(shingles: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.
     return rare, np.concatenate(keys) if keys else rare[:0]
 
 
-def profiles(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``size`` of its set, ``node`` (a hash of the set, shared by
-    texts with equal sets), and its ``single`` and ``paired`` index keys."""
-    frequent = frequent_shingles(docs)
-    order = np.argsort(frequent)
-    table = docs.sparkSession.sparkContext.broadcast((frequent[order], order + 1))
+def ranked(shingles: np.ndarray, table: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Rank by frequency, 0 for rare shingles; ``table`` holds sorted hashes."""
+    known, ranks = table
+    if not len(known):
+        return np.zeros(len(shingles), np.int64)
+    at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
+    return np.where(known[at] == shingles, ranks[at], 0)
+
+
+def profiles(docs: DataFrame, table: Broadcast) -> DataFrame:
+    """``doc_id``, ``size`` of its set, how many of it are ``rare``, ``node`` (a
+    hash of the set, shared by texts with equal sets), and its ``single`` and
+    ``paired`` index keys."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, (known, ranks) = WordCodes(), table.value
+        codes = WordCodes()
         as_lists = lambda arrays: pa.array([a.view(np.int64) for a in arrays], pa.list_(pa.int64()))
         for batch in slices(batches, "text"):
             sets = [shingle_set(text, codes) for text in batch["text"].to_pylist()]
-            keys = []
-            for shingles in sets:
-                rank = np.zeros(len(shingles), np.int64)
-                if len(known):
-                    at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
-                    rank = np.where(known[at] == shingles, ranks[at], 0)
-                keys.append(prefix_keys(shingles, rank))
+            ranks = [ranked(shingles, table.value) for shingles in sets]
+            keys = [prefix_keys(shingles, rank) for shingles, rank in zip(sets, ranks)]
             nodes = np.array([int(mix(s * MULTIPLIER).sum()) for s in sets], np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes),
+                [batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()),
+                 pa.array([int((rank == 0).sum()) for rank in ranks], pa.int64()), pa.array(nodes),
                  as_lists([k[0] for k in keys]), as_lists([k[1] for k in keys])],
-                ["doc_id", "size", "node", "single", "paired"])
+                ["doc_id", "size", "rare", "node", "single", "paired"])
 
     return materialize(docs.mapInArrow(
-        profile, "doc_id long, size long, node long, single array<long>, paired array<long>"), "profiles")
+        profile, "doc_id long, size long, rare long, node long, single array<long>, paired array<long>"), "profiles")
 
 
 def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,12 +155,17 @@ def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
-def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose whole sets are similar enough."""
-    left, right = (sets.select(F.col("node").alias(side), F.col("shingles").alias(f"{side}_set")) for side in "ab")
+def measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Whether the whole sets of each pair are ``similar``, and how many
+    frequent shingles only one of the two has (``apart``)."""
+    left, right = (sets.select(F.col("node").alias(side), F.col("shingles").alias(f"{side}_set"),
+                               F.col("frequent").alias(f"{side}_frequent")) for side in "ab")
     common = F.size(F.array_intersect("a_set", "b_set"))
     union = F.size("a_set") + F.size("b_set") - common
-    return pairs.join(left, "a").join(right, "b").where(100 * common >= PERCENT * union).select("a", "b")
+    apart = (F.size("a_frequent") + F.size("b_frequent")
+             - 2 * F.size(F.array_intersect("a_frequent", "b_frequent")))
+    return pairs.join(left, "a").join(right, "b").select(
+        "a", "b", (100 * common >= PERCENT * union).alias("similar"), apart.alias("apart"))
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -167,52 +176,67 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     an id are left out; rows that share an id each count. Texts with equal sets
     are one node from the start, so copies cost no pairs. Rare shingles have
     few texts, whose pairs are all verified. Frequent pairs may have very many:
-    there each text is verified with the smallest node of the key, and only
-    where that leaves several components, the texts outside a key's largest
-    component are verified with the rest.
+    there each text is measured against one hub of the key, the text with the
+    fewest rare shingles. Only where that leaves several components, the texts
+    outside a key's largest component are compared with the rest, and most such
+    pairs are ruled out by their distances from the hub.
     """
     spark = docs.sparkSession
     ship_package(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
-    found = profiles(docs)
+    frequent = frequent_shingles(docs)
+    order = np.argsort(frequent)
+    table = spark.sparkContext.broadcast((frequent[order], order + 1))
+    found = profiles(docs, table)
     nodes = materialize(found.where("size > 0").groupBy("node").agg(F.min("doc_id").alias("first_id")), "nodes")
     indexed = found.join(nodes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
 
     single = (indexed.select(F.explode("single").alias("key"), "node", "size")
               .repartition("key").sortWithinPartitions("key", "node")
               .mapInArrow(neighbours, "a long, b long").where("a <> b"))
-    paired = materialize(indexed.select(F.explode("paired").alias("key"), "node", "size").distinct(), "paired-keys")
-    hubs = paired.groupBy("key").agg(F.min("node").alias("hub"))
-    stars = paired.join(hubs, "key").where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b"))
+    paired = materialize(indexed.select(F.explode("paired").alias("key"), "node", "size", "rare").distinct(), "paired-keys")
+    hubs = paired.groupBy("key").agg(F.min(F.struct("rare", "node"))["node"].alias("hub"))
+    starred = paired.join(hubs, "key")
+    stars = starred.where("node <> hub").select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b"))
     pairs = materialize(single.unionByName(stars).distinct(), "candidates")
 
-    compared = pairs.select(F.explode(F.array("a", "b")).alias("node")).unionByName(paired.select("node")).distinct()
-    owners = nodes.join(compared, "node", "left_semi").select(F.col("first_id").alias("doc_id"), "node")
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).unionByName(paired.select("node")).distinct()
+    owners = nodes.join(involved, "node", "left_semi").select(F.col("first_id").alias("doc_id"), "node")
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = WordCodes()
         for batch in slices(batches, "text"):
-            sets = [shingle_set(text, codes).view(np.int64) for text in batch["text"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["node"], pa.array(sets, pa.list_(pa.int64()))],
-                                             ["node", "shingles"])
+            sets = [shingle_set(text, codes) for text in batch["text"].to_pylist()]
+            parts = [s[ranked(s, table.value) > 0] for s in sets]
+            yield pa.RecordBatch.from_arrays(
+                [batch["node"], *(pa.array([a.view(np.int64) for a in arrays], pa.list_(pa.int64()))
+                                  for arrays in (sets, parts))], ["node", "shingles", "frequent"])
 
     sets = materialize(docs.join(owners, "doc_id").select("node", "text")
-                       .mapInArrow(expand, "node long, shingles array<long>").dropDuplicates(["node"]), "shingle-sets")
-    links = materialize(verified(pairs, sets), "similar-pairs")
+                       .mapInArrow(expand, "node long, shingles array<long>, frequent array<long>").dropDuplicates(["node"]), "shingle-sets")
+    compared = materialize(measured(pairs, sets), "measured-pairs")
+    links = compared.where("similar").select("a", "b")
     groups = connected_components(links)
 
-    placed = materialize(paired.join(groups, "node", "left").select(
-        "key", "node", "size", F.coalesce("component", "node").alias("component")), "placed-keys")
+    placed = materialize(
+        starred.join(groups, "node", "left").withColumns({"a": F.least("hub", "node"), "b": F.greatest("hub", "node")})
+        .join(compared, ["a", "b"], "left").select(
+            "key", "node", "size", "rare", F.coalesce("component", "node").alias("component"),
+            F.coalesce("apart", F.lit(0)).alias("apart")), "placed-keys")
     parts = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
     split = (parts.groupBy("key").agg(F.max_by("component", "n").alias("main"), F.count("*").alias("parts"))
              .where("parts > 1").select("key", "main"))
     outside = placed.join(split, "key").where("component <> main")
+    # Two texts that share a rare shingle are compared already. All others
+    # differ in all their rare shingles, and in as many frequent ones at least
+    # as their distances from the hub do. Similar sets differ in few.
+    differ = "x.rare + y.rare + abs(x.apart - y.apart)"
     missing = (outside.alias("x").join(placed.alias("y"), "key")
-               .where("x.component <> y.component AND 100 * least(x.size, y.size) >= "
-                      f"{PERCENT} * greatest(x.size, y.size)")
+               .where(f"x.component <> y.component AND {100 + PERCENT} * ({differ}) <= "
+                      f"{100 - PERCENT} * (x.size + y.size)")
                .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
                .distinct().join(pairs, ["a", "b"], "left_anti"))
-    more = materialize(verified(missing, sets), "similar-pairs")
+    more = materialize(measured(missing, sets).where("similar").select("a", "b"), "similar-pairs")
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more))
 
