@@ -59,9 +59,6 @@ def rank_year(media: Column | str, year: Column | str) -> Column:
     return F.when(usable(media, year), _col(year))
 
 
-# Cycle suffix letter of a survey data file name: none for 1999-2000, then
-# _B for 2001-2002 up to _J for 2017-2018.
-SUFFIX_LETTERS = "BCDEFGHIJ"
 
 
 def year_from_file_suffix(file_name: Column | str) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from biomonitor.operators import readings
+from biomonitor.session import finished_or_new
 
 MEASUREMENT_COLUMNS = ["seqn", "data_file_name", "variable_name", "start_year", "value",
                        "nondetect", "weight", "loaded_at"]
@@ -67,11 +68,18 @@ def merge_delivery(spark: SparkSession, table_path: str, delivery: DataFrame,
     Returns the data files whose partitions were rewritten. Only those
     partitions are read (partition pruning) and overwritten (dynamic
     partition overwrite); the merged rows are staged first because a job may
-    not overwrite the folder it reads.
+    not overwrite the folder it reads. After a stop, a merge called again with
+    the same staging path publishes what was fully staged, since the table may
+    be half replaced by then, and otherwise stages anew beside it.
     """
+    staging_path, staged = finished_or_new(spark, staging_path)
+    if staged:
+        rows = read_measurements(spark, staging_path)
+        write_measurements(rows, table_path, mode="overwrite")
+        return sorted(r[0] for r in rows.select("data_file_name").distinct().collect())
     incoming = readings.measurement_rows(delivery, lab_weights)
     # The touched data-file names are metadata: at most one per survey file.
-    touched = sorted(r[0] for r in incoming.select("data_file_name").distinct().collect())
+    touched = sorted(r[0] for r in delivery.select("data_file_name").distinct().collect())
     if not touched:
         return []
     if table_exists(spark, table_path):

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from biomonitor.functions import cycles
+from biomonitor.operators import stats
 from biomonitor.operators.relational import nan_to_null
 
 READING_KEY = ["seqn", "data_file_name", "variable_name"]
@@ -42,13 +43,15 @@ def latest_readings(lab_readings: DataFrame, with_cycle: bool = False) -> DataFr
     """One row per reading key: the latest delivery, NaN value read as null.
 
     Rows equal in key and ``loaded_at`` are copies, so whichever of them
-    ``max_by`` picks is the same row. With ``with_cycle`` the file's cycle
-    label is kept as part of the key (a file belongs to one cycle).
+    ``max_by`` picks is the same row. With ``with_cycle`` the latest delivery's
+    cycle label is added, so a correction may also change the cycle; it is
+    carried as a start year, which keeps the aggregation on fixed-width columns.
     """
-    keys = READING_KEY + (["cycle_label"] if with_cycle else [])
-    r = lab_readings.select(*keys, nan_to_null("value").alias("value"),
-                            "comment_code", "loaded_at")
-    return r.groupBy(*keys).agg(
+    r = lab_readings.select(*READING_KEY, nan_to_null("value").alias("value"), "comment_code", "loaded_at",
+                            *([cycles.start_year("cycle_label").alias("year")] if with_cycle else []))
+    cycle = [cycles.label4(F.max_by("year", "loaded_at")).alias("cycle_label")] if with_cycle else []
+    return r.groupBy(*READING_KEY).agg(
+        *cycle,
         F.max("loaded_at").alias("loaded_at"),
         F.max_by("value", "loaded_at").alias("value"),
         F.max_by("comment_code", "loaded_at").alias("comment_code"))
@@ -98,14 +101,16 @@ def weighted_readings(lab_readings: DataFrame, lab_weights: DataFrame,
     cols = READING_KEY + (["cycle_label"] if with_cycle else []) + [
         "value", "comment_code", "weight", "weight_variable"]
     lab = lab.select(*cols)
+    power = stats.largest_power(lab_weights, "weight")
     if metal_panel is None:
-        return lab
+        return lab.withMetadata("weight", {"power": power})
     metal = metal_readings(metal_panel).withColumn("weight_variable", F.lit(METAL_WEIGHT))
     if only is not None:
         metal = metal.join(wanted, ["data_file_name", "variable_name"], "left_semi")
     if with_cycle:
         metal = metal.withColumn("cycle_label", file_cycle_label("data_file_name"))
-    return lab.unionByName(metal.select(*cols))
+    power = max(power, stats.largest_power(metal_panel, METAL_WEIGHT))
+    return lab.unionByName(metal.select(*cols)).withMetadata("weight", {"power": power})
 
 
 def measurement_rows(lab_readings: DataFrame, lab_weights: DataFrame) -> DataFrame:

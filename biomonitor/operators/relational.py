@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,17 +23,6 @@ def membership_flag(df: DataFrame, key: str, members: DataFrame, member_key: str
         marker, f"__{flag}_key")
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    """Stack same-schema frames by column name."""
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
-def sorted_text_list(col: Column | str, sep: str = ";") -> Column:
-    """Distinct values of a column, sorted as text and joined (aggregate)."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.array_join(F.array_sort(F.collect_set(c)), sep)
-
-
 def nan_to_null(col: str) -> Column:
     """A double column with NaN read as null."""
     return F.nanvl(F.col(col), F.lit(None).cast("double"))

@@ -15,9 +15,10 @@ readings whose weight is null, NaN, zero or negative:
   to even to 5 places; null without flagged readings.
 - Only groups with at least one usable reading get statistics.
 
-Weights are summed as ``decimal(30,8)``, so sums, and the threshold tests
-``cum >= p x total``, are exact and do not depend on row order or
-partitioning; scaling every weight by one factor leaves the results unchanged.
+Weights are first divided by the power of ten of the largest weight and then
+summed as decimals, so sums, and the threshold tests ``cum >= p x total``, do
+not depend on row order or partitioning, and weights of any magnitude count;
+scaling every weight by one factor leaves the results unchanged.
 
 How it runs at scale. Readings are first summed per (group, value), which
 combines repeated values map-side. A window sorting each whole group would put
@@ -39,6 +40,7 @@ The answer is exact whatever the cut points are; they only balance the work.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from decimal import Decimal
 
@@ -48,9 +50,10 @@ from pyspark.sql import types as T
 
 from biomonitor.session import materialize
 
-# Weight of one reading, and sums of weights: exact decimals.
-WEIGHT_TYPE = T.DecimalType(18, 8)
-SUM_TYPE = T.DecimalType(30, 8)
+# Weight of one reading relative to the largest (below 10), and sums of such.
+WEIGHT_TYPE = T.DecimalType(18, 14)
+SUM_TYPE = T.DecimalType(30, 14)
+SMALLEST_WEIGHT = Decimal("1e-14")
 PROB_TYPE = T.DecimalType(6, 5)
 
 # Groups with more distinct values than this are split into buckets.
@@ -72,6 +75,33 @@ def _sum(c: Column) -> Column:
     return F.sum(c).cast(SUM_TYPE)
 
 
+def weight_power(readings: DataFrame, weight: str = "weight") -> int:
+    """The power of ten of the largest weight.
+
+    Cleaned readings carry it with their weight column, taken from the weights
+    table; for other tables it is looked up in the readings themselves.
+    """
+    known = readings.schema[weight].metadata.get("power")
+    return known if known is not None else largest_power(readings, weight)
+
+
+def largest_power(table: DataFrame, weight: str) -> int:
+    w = F.col(weight)
+    top = table.where(~F.isnan(w) & (w > 0) & (w < float("inf"))).agg(F.max(w)).first()[0]
+    return math.floor(math.log10(top)) if top else 0
+
+
+def exact_weight(weight: Column, power: int) -> Column:
+    """A positive weight as a decimal multiple of ``10 ** power``, never zero."""
+    scaled = (weight / F.lit(10.0 ** power)).cast(WEIGHT_TYPE)
+    return F.greatest(scaled, F.lit(SMALLEST_WEIGHT).cast(WEIGHT_TYPE))
+
+
+def weight_sum(total: Column, power: int) -> Column:
+    """A sum of exact weights in the weights' own unit, as a double."""
+    return F.concat(total.cast("string"), F.lit(f"E{power}")).cast("double")
+
+
 def prob_literal(p: float) -> Column:
     """A probability as an exact decimal literal (0.95, not 0.9499999...)."""
     return F.lit(Decimal(repr(float(p)))).cast(PROB_TYPE)
@@ -90,7 +120,7 @@ def value_weights(readings: DataFrame, keys: Sequence[str], value: str = "value"
     """
     w = F.col(weight)
     ok = w.isNotNull() & ~F.isnan(w) & (w > 0)
-    wdec = w.cast(WEIGHT_TYPE)
+    wdec = exact_weight(w, weight_power(readings, weight))
     usable = ok & F.col(value).isNotNull()
     flagged = ok & F.col(code).isin(0, 1)
     below = flagged & (F.col(code) == 1)

@@ -79,7 +79,7 @@ def weight_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("readings"),
         F.count(F.when(w == 0, 1)).alias("zero_weight"),
         F.count(F.when(w.isNull(), 1)).alias("null_weight"),
-        (F.count(F.when(w > 0, 1)) / F.count("*")).alias("usable_share"))
+        (F.count(F.when((w > 0) & ~F.isnan(w), 1)) / F.count("*")).alias("usable_share"))
 
 
 def censoring_share(spark: SparkSession, data_dir: str) -> DataFrame:

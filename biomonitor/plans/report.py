@@ -14,7 +14,7 @@ from biomonitor.operators import catalog, report
 from biomonitor.plans.catalog import (attached_links, read_latest_urine_variables,
                                       write_latest_urine_variables)
 from biomonitor.plans.statistics import requested_readings
-from biomonitor.session import materialize, run_folder
+from biomonitor.session import finished_or_new, materialize, run_folder
 from biomonitor.sources import sinks
 from biomonitor.sources.tables import Tables
 
@@ -130,20 +130,12 @@ def chemical_exposure_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.exposure_ranking(combine_media(spark, data_dir))
 
 
-def table_complete(spark: SparkSession, path: str) -> bool:
-    """True when a Spark job finished writing the table at ``path``."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
-    return bool(marker.getFileSystem(conf).exists(marker))
-
-
 def resume_statistics(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     """Urine and blood statistics, restarting from the latest-variables
     checkpoint in ``folder`` when an earlier run completed it, and writing it
     first otherwise."""
-    path = f"{folder.rstrip('/')}/latest_urine_variables"
-    if not table_complete(spark, path):
+    path, finished = finished_or_new(spark, f"{folder.rstrip('/')}/latest_urine_variables")
+    if not finished:
         write_latest_urine_variables(spark, data_dir, path)
     latest = read_latest_urine_variables(spark, path)
     urine, blood = media_tables(Tables(spark, data_dir), latest)

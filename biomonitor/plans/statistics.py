@@ -153,14 +153,15 @@ def detection_frequency_by_cycle(spark: SparkSession, data_dir: str) -> DataFram
     w = F.col("weight")
     flagged = r.where(w.isNotNull() & ~F.isnan(w) & (w > 0) &
                       F.col("comment_code").isin(0, 1))
-    wdec = w.cast(stats.WEIGHT_TYPE)
+    power = stats.weight_power(r)
+    wdec = stats.exact_weight(w, power)
     agg = flagged.groupBy("variable_name", "cycle_label").agg(
         F.sum(wdec).cast(stats.SUM_TYPE).alias("flagged"),
         F.sum(F.when(F.col("comment_code") == 1, wdec)).cast(stats.SUM_TYPE).alias("nd"))
     agg = agg.withColumn("nondetect", F.coalesce("nd", F.lit(0).cast(stats.SUM_TYPE)))
     return agg.select("variable_name", "cycle_label",
                       stats.detection_frequency_col().alias("detection_frequency"),
-                      F.col("flagged").cast("double").alias("flagged_weight"))
+                      stats.weight_sum(F.col("flagged"), power).alias("flagged_weight"))
 
 
 def metal_panel_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,11 +179,12 @@ def request_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     w = F.col("weight")
     ok = w.isNotNull() & ~F.isnan(w) & (w > 0)
     usable = ok & F.col("value").isNotNull()
+    power = stats.weight_power(r)
     per = r.groupBy(*report.REQUEST_KEY).agg(
         F.count_distinct(F.when(usable, F.col("seqn"))).alias("participants"),
         F.count(F.when(ok & F.col("comment_code").isin(0, 1), 1)).alias("flagged_readings"),
-        F.sum(F.when(usable, w.cast(stats.WEIGHT_TYPE))).cast(stats.SUM_TYPE)
-        .cast("double").alias("usable_weight"))
+        stats.weight_sum(F.sum(F.when(usable, stats.exact_weight(w, power))).cast(stats.SUM_TYPE),
+                         power).alias("usable_weight"))
     return req.join(per, report.REQUEST_KEY, "left").select(
         *report.REQUEST_KEY,
         F.coalesce("participants", F.lit(0)).alias("participants"),

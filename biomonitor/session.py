@@ -74,6 +74,24 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{root}/biomonitor/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def finished_or_new(spark: SparkSession, path: str) -> tuple[str, bool]:
+    """A folder for output that may be left over from a stopped run: the first
+    of ``path``, ``path-2``, ``path-3``, ... that a job has finished writing
+    (then true) or that does not exist yet. Unfinished folders stay untouched."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    attempt, folder = 1, path.rstrip("/")
+    while True:
+        place = jvm.org.apache.hadoop.fs.Path(folder)
+        files = place.getFileSystem(conf)
+        if files.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")):
+            return folder, True
+        if not files.exists(place):
+            return folder, False
+        attempt += 1
+        folder = f"{path.rstrip('/')}-{attempt}"
+
+
 def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     """Write a small derived table (links, requests, per-request statistics)
     to a new folder under the shared checkpoint root and read it back.
@@ -117,10 +135,3 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
-
-
-def ensure_parent(path: str) -> None:
-    """Create the parent folder of a local path (no-op for remote paths)."""
-    if "://" in path and not path.startswith("file:"):
-        return
-    os.makedirs(os.path.dirname(local_path(path)) or ".", exist_ok=True)
