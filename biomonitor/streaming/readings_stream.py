@@ -56,7 +56,7 @@ def _batch_writer(lab_weights: DataFrame, folder: str):
         fresh = groups.join(file_statistics(current), ["data_file_name", "variable_name"],
                             "left").select(
             "variable_name", "median", "detection_frequency", "data_file_name")
-        fresh_path = f"{staging}/statistics"
+        fresh_path = f"{folder}/staging/statistics-{batch_id}"
         fresh.write.mode("overwrite").partitionBy("data_file_name").parquet(fresh_path)
         (spark.read.schema(STAT_SCHEMA).option("basePath", fresh_path).parquet(fresh_path)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
