@@ -31,6 +31,7 @@ FREQUENT = 8                # texts from which a shingle counts as frequent
 MAX_FREQUENT = 1 << 19      # frequent shingles told apart from the rest: 4 MB
 COUNTED_AT_ONCE = 8_000_000
 BAND = 1.3                  # similar sets lie in the same or the next size band
+SPREAD = 32                 # classes that a set's frequent shingles are counted in
 
 
 def shingle_set(text: str | None, codes: WordCodes) -> np.ndarray:
@@ -179,7 +180,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     there each text is measured against one hub of the key, the text with the
     fewest rare shingles. Only where that leaves several components, the texts
     outside a key's largest component are compared with the rest, and most such
-    pairs are ruled out by their distances from the hub.
+    pairs are ruled out by their distances from the hub and their shingle counts.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -208,12 +209,15 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         for batch in slices(batches, "text"):
             sets = [shingle_set(text, codes) for text in batch["text"].to_pylist()]
             parts = [s[ranked(s, table.value) > 0] for s in sets]
+            spread = [np.bincount((mix(s) % np.uint64(SPREAD)).astype(np.int64), minlength=SPREAD) for s in parts]
             yield pa.RecordBatch.from_arrays(
                 [batch["node"], *(pa.array([a.view(np.int64) for a in arrays], pa.list_(pa.int64()))
-                                  for arrays in (sets, parts))], ["node", "shingles", "frequent"])
+                                  for arrays in (sets, parts)), pa.array(spread, pa.list_(pa.int64()))],
+                ["node", "shingles", "frequent", "spread"])
 
     sets = materialize(docs.join(owners, "doc_id").select("node", "text")
-                       .mapInArrow(expand, "node long, shingles array<long>, frequent array<long>").dropDuplicates(["node"]), "shingle-sets")
+                       .mapInArrow(expand, "node long, shingles array<long>, frequent array<long>, spread array<long>")
+                       .dropDuplicates(["node"]), "shingle-sets")
     compared = materialize(measured(pairs, sets), "measured-pairs")
     links = compared.where("similar").select("a", "b")
     groups = connected_components(links)
@@ -226,14 +230,17 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     parts = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
     split = (parts.groupBy("key").agg(F.max_by("component", "n").alias("main"), F.count("*").alias("parts"))
              .where("parts > 1").select("key", "main"))
-    outside = placed.join(split, "key").where("component <> main")
+    crowded = materialize(placed.join(split, "key").join(sets.select("node", "spread"), "node"), "crowded-keys")
+    outside = crowded.where("component <> main")
     # Two texts that share a rare shingle are compared already. All others
     # differ in all their rare shingles, and in as many frequent ones at least
-    # as their distances from the hub do. Similar sets differ in few.
-    differ = "x.rare + y.rare + abs(x.apart - y.apart)"
-    missing = (outside.alias("x").join(placed.alias("y"), "key")
-               .where(f"x.component <> y.component AND {100 + PERCENT} * ({differ}) <= "
-                      f"{100 - PERCENT} * (x.size + y.size)")
+    # as their distances from the hub do, and as their counts by class do.
+    # Similar sets differ in few.
+    by_class = " + ".join(f"abs(x.spread[{i}] - y.spread[{i}])" for i in range(SPREAD))
+    few = " AND ".join(f"{100 + PERCENT} * (x.rare + y.rare + {apart}) <= {100 - PERCENT} * (x.size + y.size)"
+                       for apart in ("abs(x.apart - y.apart)", by_class))
+    missing = (outside.alias("x").join(crowded.alias("y"), "key")
+               .where(f"x.component <> y.component AND {few}")
                .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
                .distinct().join(pairs, ["a", "b"], "left_anti"))
     more = materialize(measured(missing, sets).where("similar").select("a", "b"), "similar-pairs")
