@@ -18,7 +18,7 @@ Spark broadcasts by size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from biomonitor.operators.relational import membership_flag
@@ -195,3 +195,36 @@ def analyte_fanout(links: DataFrame) -> DataFrame:
                F.count("casrn").alias("chemicals"),
                F.array_join(F.array_sort(F.collect_list("casrn")), ";").alias("casrn_list")))
     return per.where(F.col("chemicals") >= 2)
+
+
+def valid_casrn(casrn: Column) -> Column:
+    """Whether a CAS number has its form and the right check digit: the last
+    digit of the other digits' sum, weighted 1, 2, ... from the right."""
+    digits = F.lpad(F.regexp_replace(casrn, "-", ""), 10, "0")
+    total = sum((F.substring(digits, 10 - i, 1).try_cast("int") * i for i in range(1, 10)), F.lit(0))
+    return casrn.rlike(r"^[0-9]{2,7}-[0-9]{2}-[0-9]\z") & F.coalesce(
+        total % 10 == F.substring(digits, 10, 1).try_cast("int"), F.lit(False))
+
+
+def identifier_conflicts(watchlist: DataFrame, substance_links: DataFrame,
+                         lab_codebook: DataFrame) -> DataFrame:
+    """One row per ``problem`` and ``id`` with the CAS numbers concerned:
+    ``name`` (compared without outer spaces, in lower case) or ``dtxsid`` with
+    two or more, ``invalid`` for a malformed number."""
+    chemicals = None
+    for table, name, dtxsid, casrn in (
+            (watchlist, "preferred_name", "dtxsid", "casrn"),
+            (substance_links, "parent_name", "parent_dtxsid", "parent_casrn"),
+            (substance_links, "analyte_name", "analyte_dtxsid", "analyte_casrn"),
+            (lab_codebook, "chemical_name", "dtxsid", "casrn")):
+        part = table.select(F.lower(F.trim(name)).alias("name"), F.col(dtxsid).alias("dtxsid"),
+                            F.col(casrn).alias("casrn"))
+        chemicals = part if chemicals is None else chemicals.unionByName(part)
+    problems = chemicals.where("casrn IS NOT NULL").select("casrn", F.inline(F.array(
+        F.struct(F.lit("name").alias("problem"), F.col("name").alias("id")),
+        F.struct(F.lit("dtxsid").alias("problem"), F.col("dtxsid").alias("id")),
+        F.struct(F.lit("invalid").alias("problem"), F.when(~valid_casrn(F.col("casrn")), F.col("casrn")).alias("id")))))
+    found = problems.where("id IS NOT NULL").groupBy("problem", "id").agg(
+        F.array_sort(F.collect_set("casrn")).alias("numbers"))
+    return found.where((F.col("problem") == "invalid") | (F.size("numbers") > 1)).select(
+        "problem", "id", F.array_join("numbers", ";").alias("casrn_list"))

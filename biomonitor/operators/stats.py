@@ -147,15 +147,16 @@ def saved_value_weights(readings: DataFrame, keys: Sequence[str], value: str = "
     return materialize(value_weights(readings, keys, value, weight, code), "value_weights")
 
 
-def group_totals(vw: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per group with a usable reading: total usable weight, flagged
-    and non-detect weight, and the number of distinct usable values."""
+def group_totals(vw: DataFrame, keys: Sequence[str], every: bool = False) -> DataFrame:
+    """One row per group with a usable reading (with ``every``, also those
+    without): total usable weight, flagged and non-detect weight, and the
+    number of distinct usable values."""
     return (vw.groupBy(*keys).agg(
         _sum(F.col("uw")).alias("total"),
         F.coalesce(_sum(F.col("fw")), F.lit(0).cast(SUM_TYPE)).alias("flagged"),
         F.coalesce(_sum(F.col("nw")), F.lit(0).cast(SUM_TYPE)).alias("nondetect"),
         F.count("uw").alias("n_values"))
-        .where(F.col("n_values") > 0))
+        .where(F.lit(every) | (F.col("n_values") > 0)))
 
 
 def assign_buckets(vw: DataFrame, totals: DataFrame, keys: Sequence[str],
@@ -268,6 +269,16 @@ def weighted_quantiles(readings: DataFrame, keys: Sequence[str],
     return _select(rows, totals, keys, targets, bucket_rows, buckets, accuracy, levels)
 
 
+def values_at(vw: DataFrame, counts: DataFrame, keys: Sequence[str], targets: DataFrame) -> DataFrame:
+    """``keys..., p, value``: per row of ``targets`` (``keys``, a label ``p`` and
+    a weight ``threshold``) the smallest value whose cumulative weight reaches
+    the threshold. ``counts`` has the ``n_values`` of each group."""
+    keys = list(keys)
+    return _select(vw.where(F.col("uw").isNotNull()).select(*keys, "value", "uw"), counts, keys,
+                   targets.withColumn("offset", F.lit(0).cast(SUM_TYPE)),
+                   DEFAULT_BUCKET_ROWS, DEFAULT_BUCKETS, DEFAULT_ACCURACY, DEFAULT_LEVELS)
+
+
 def below_lod(totals: DataFrame, p: float) -> Column:
     """Censoring flag of ``Q(p)`` from group totals; null without flags."""
     return F.when(F.col("flagged") > 0,

@@ -96,3 +96,10 @@ def analyte_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 def hazard_profiles_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hazard attributes, typed, NaN intake as null, copies removed."""
     return report.hazard_attributes(Tables(spark, data_dir).hazard_profiles)
+
+
+def identifier_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names and substance ids with several CAS numbers, and CAS numbers that
+    are malformed, over the watch list, the link map and the codebook."""
+    t = Tables(spark, data_dir)
+    return links.identifier_conflicts(t.watchlist, t.substance_links, t.lab_codebook)

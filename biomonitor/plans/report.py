@@ -86,13 +86,24 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
     return back.select(*report.REPORT_COLUMNS).orderBy(*report.report_order(back))
 
 
-def exposure_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exposure report, written as a table partitioned by medium and read
+def published_report(t: Tables) -> DataFrame:
+    """The report over ``t``, written as a table partitioned by medium and read
     back in CAS order."""
-    t = Tables(spark, data_dir)
-    path = f"{run_folder(spark, 'exposure_report')}/report"
+    path = f"{run_folder(t.spark, 'exposure_report')}/report"
     write_report(build_report(t), path)
-    return read_report(spark, path)
+    return read_report(t.spark, path)
+
+
+def exposure_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exposure report over the tables as delivered."""
+    return published_report(Tables(spark, data_dir))
+
+
+def curated_report(t: Tables) -> DataFrame:
+    """The exposure report with the curators' codebook fixes applied, so that
+    chemicals with a missing or wrong codebook entry are not lost."""
+    t.lab_codebook = catalog.correct_codebook(t.lab_codebook, *catalog.correction_tables(t.spark))
+    return published_report(t)
 
 
 def report_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:

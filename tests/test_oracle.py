@@ -5,10 +5,10 @@ import os
 import pytest
 
 import oracle
-from biomonitor.plans import catalog, linking, quality, report, sql, statistics
+from biomonitor.plans import catalog, linking, population, quality, report, sql, statistics
 
 JOBS = {}
-for module in (catalog, linking, quality, report, statistics):
+for module in (catalog, linking, population, quality, report, statistics):
     for name in sql.names():
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)
