@@ -29,7 +29,9 @@ def test_matches_sql_small(spark, small_dir, name):
 
 ODD = ["resolve_links", "attach_codebook", "latest_urine_variables", "blood_requests",
        "batch_statistics", "exposure_report", "reading_copies_audit", "invalid_flags_quarantine",
-       "weighted_quantile", "detection_frequency_by_cycle", "subgroup_statistics"]
+       "weighted_quantile", "detection_frequency_by_cycle", "subgroup_statistics",
+       "identifier_conflicts", "participant_exposure_burden", "co_exposure_pairs",
+       "creatinine_adjusted_statistics", "quantile_confidence_intervals"]
 
 
 @pytest.mark.parametrize("name", ODD)
