@@ -59,9 +59,16 @@ def rank_year(media: Column | str, year: Column | str) -> Column:
     return F.when(usable(media, year), _col(year))
 
 
-
-
 def year_from_file_suffix(file_name: Column | str) -> Column:
     """Start year of a data file from its ``_B`` .. ``_J`` suffix."""
     letter = F.regexp_extract(_col(file_name), r"_([B-J])$", 1)
     return F.when(letter != "", F.lit(2001) + 2 * (F.ascii(letter) - F.ascii(F.lit("B"))))
+
+
+def year_from_file_name(file_name: Column | str) -> Column:
+    """Start year of a data file by its name. Files of the first wave have
+    neither a letter after their name nor one before it; other letters than
+    ``_B`` .. ``_J`` stand for no two-year wave and give null."""
+    name = _col(file_name)
+    return F.coalesce(year_from_file_suffix(name),
+                      F.when(~name.rlike(r"^[A-Z]_|_[A-Z]$"), F.lit(FIRST_WAVE_YEAR)))

@@ -63,8 +63,8 @@ def survey_weights(lab_weights: DataFrame) -> DataFrame:
 
 
 def metal_readings(metal_panel: DataFrame) -> DataFrame:
-    """The wide metals file as long readings; missing results give no row."""
-    pairs = [F.struct(F.lit(v).alias("variable_name"), nan_to_null(v).alias("value"),
+    """The wide metals file as long readings; null results give no row."""
+    pairs = [F.struct(F.lit(v).alias("variable_name"), F.col(v).alias("value"),
                       F.col(flag).alias("comment_code")) for v, flag in METAL_RESULTS]
     long = metal_panel.select("seqn", "data_file_name", F.col(METAL_WEIGHT).alias("weight"),
                               F.inline(F.array(*pairs)))
@@ -77,10 +77,17 @@ def file_cycle_label(file_name: Column | str) -> Column:
     return cycles.label4(cycles.year_from_file_suffix(file_name))
 
 
+def codebook_cycles(lab_codebook: DataFrame) -> DataFrame:
+    """The cycle of each urine data file by the codebook, as ``YYYY-YYYY``."""
+    return (lab_codebook.where("media = 'Urine'").groupBy("data_file_name")
+            .agg(cycles.label4(F.max(cycles.start_year("cycle_label"))).alias("listed_cycle")))
+
+
 def weighted_readings(lab_readings: DataFrame, lab_weights: DataFrame,
                       metal_panel: DataFrame | None = None,
                       with_cycle: bool = False,
-                      only: DataFrame | None = None) -> DataFrame:
+                      only: DataFrame | None = None,
+                      lab_codebook: DataFrame | None = None) -> DataFrame:
     """Cleaned readings with their sample weight.
 
     Columns: seqn, data_file_name, variable_name, [cycle_label], value,
@@ -91,6 +98,9 @@ def weighted_readings(lab_readings: DataFrame, lab_weights: DataFrame,
     ``only``, a small table of (data_file_name, variable_name), restricts the
     readings before de-duplication, so a job that needs a few variables
     shuffles only their rows.
+
+    With ``with_cycle``, metals rows take their file's cycle from
+    ``lab_codebook``, or from the file name where none lists it.
     """
     if only is not None:
         wanted = only.select("data_file_name", "variable_name").distinct()
@@ -104,11 +114,15 @@ def weighted_readings(lab_readings: DataFrame, lab_weights: DataFrame,
     power = stats.largest_power(lab_weights, "weight")
     if metal_panel is None:
         return lab.withMetadata("weight", {"power": power})
-    metal = metal_readings(metal_panel).withColumn("weight_variable", F.lit(METAL_WEIGHT))
+    metal = metal_readings(metal_panel).withColumns(
+        {"value": nan_to_null("value"), "weight_variable": F.lit(METAL_WEIGHT)})
     if only is not None:
         metal = metal.join(wanted, ["data_file_name", "variable_name"], "left_semi")
     if with_cycle:
         metal = metal.withColumn("cycle_label", file_cycle_label("data_file_name"))
+        if lab_codebook is not None:
+            metal = metal.join(codebook_cycles(lab_codebook), "data_file_name", "left").withColumn(
+                "cycle_label", F.coalesce("listed_cycle", "cycle_label"))
     power = max(power, stats.largest_power(metal_panel, METAL_WEIGHT))
     return lab.unionByName(metal.select(*cols)).withMetadata("weight", {"power": power})
 

@@ -166,7 +166,8 @@ def coded_readings(t: Tables, wanted: DataFrame) -> DataFrame:
     the limit; survey weights play no part."""
     lab = readings.latest_readings(t.lab_readings.join(wanted, FILE_VARIABLE, "left_semi"))
     columns = [*readings.READING_KEY, "value", "comment_code"]
-    metal = readings.metal_readings(t.metal_panel).join(wanted, FILE_VARIABLE, "left_semi")
+    metal = (readings.metal_readings(t.metal_panel).withColumn("value", nan_to_null("value"))
+             .join(wanted, FILE_VARIABLE, "left_semi"))
     return lab.select(*columns).unionByName(metal.select(*columns)).where("comment_code IN (0, 1)")
 
 

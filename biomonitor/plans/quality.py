@@ -52,11 +52,11 @@ def landing_counts(lab_readings: DataFrame) -> DataFrame:
 def land_measurements(spark: SparkSession, lab_readings: DataFrame, lab_weights: DataFrame,
                       folder: str) -> str:
     """Write the clean measurements table partitioned by data file, the
-    quarantine of invalid rows, and the copy/superseded counts; returns the
+    quarantine of rows with invalid codes, and the copy/superseded counts; returns the
     measurements path."""
     path = f"{folder}/measurements"
     write_measurements(readings.measurement_rows(lab_readings, lab_weights), path)
-    quarantined_rows(lab_readings).write.parquet(f"{folder}/quarantine")
+    quarantined_rows(lab_readings).where("reason <> 'nan value'").write.parquet(f"{folder}/quarantine")
     landing_counts(lab_readings).write.parquet(f"{folder}/counts")
     return path
 

@@ -14,7 +14,7 @@ rd AS (
          CAST(2001 + 2 * (ascii(right(data_file_name, 1)) - ascii('B')) AS VARCHAR) || '-' ||
          CAST(2002 + 2 * (ascii(right(data_file_name, 1)) - ascii('B')) AS VARCHAR),
          CASE WHEN isnan(value) THEN NULL ELSE value END, comment_code, weight, 'WTSA2YR'
-  FROM metal WHERE value IS NOT NULL AND NOT isnan(value)),
+  FROM metal WHERE value IS NOT NULL),
 rw AS (
   SELECT *, weight > 0 AND NOT isnan(weight) AS ok,
          CAST(CASE WHEN weight > 0 AND NOT isnan(weight) THEN weight END AS DECIMAL(18,8)) AS w

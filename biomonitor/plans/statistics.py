@@ -34,9 +34,10 @@ MEDIAN_TOLERANCE = 0.25
 FREQUENCY_TOLERANCE = 0.10
 
 
-def all_readings(t: Tables, with_cycle: bool = False) -> DataFrame:
+def all_readings(t: Tables, with_cycle: bool = False,
+                 lab_codebook: DataFrame | None = None) -> DataFrame:
     return readings.weighted_readings(t.lab_readings, t.lab_weights, t.metal_panel,
-                                      with_cycle=with_cycle)
+                                      with_cycle=with_cycle, lab_codebook=lab_codebook)
 
 
 def weighted_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +106,8 @@ def quantile_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def cycle_trend_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median, 95th percentile, detection frequency and participant count of
     every variable in every cycle (cycles never pooled)."""
-    r = all_readings(Tables(spark, data_dir), with_cycle=True)
+    t = Tables(spark, data_dir)
+    r = all_readings(t, with_cycle=True, lab_codebook=t.lab_codebook)
     keys = ["variable_name", "cycle_label", "data_file_name"]
     s = stats.summary_statistics(r, keys, flags=False)
     usable = (F.col("weight") > 0) & ~F.isnan("weight") & F.col("value").isNotNull()

@@ -6,6 +6,7 @@ import tempfile
 
 import numpy as np
 
+from biomonitor.functions import cycles
 from biomonitor.sources import transport
 
 
@@ -77,3 +78,15 @@ def test_read_file_in_row_ranges(spark):
     weights = transport.transport_weights(spark, f"{folder}/*.xpt").collect()
     assert sorted((r.seqn, r.weight_variable, r.weight) for r in weights) == [
         (100001, "WTSA2YR", 0.5), (100002, "WTSA2YR", -1.5)]
+
+
+def test_no_files_give_no_readings(spark):
+    folder = tempfile.mkdtemp(prefix="xpt-")
+    assert transport.transport_readings(spark, f"{folder}/*.xpt").count() == 0
+
+
+def test_cycle_of_file_names(spark):
+    names = ["LAB06", "PHPYPA", "UM_D", "UM_L", "P_UM"]
+    rows = spark.createDataFrame([(n,) for n in names], "name string")
+    got = [r[0] for r in rows.select(cycles.label4(cycles.year_from_file_name("name"))).collect()]
+    assert got == ["1999-2000", "1999-2000", "2005-2006", None, None]
