@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from biomonitor.llm.common import slices
 from biomonitor.llm.windows import WordCodes
+from biomonitor.session import materialize
 
 COMMON_SHARE = 0.0002        # at most 5,000 words are this common
 
@@ -30,7 +31,8 @@ def common_words(docs: DataFrame, lower: bool = False) -> tuple[int, np.ndarray,
                 [pa.array([None, *names[common].view(np.int64).tolist()], pa.int64()),
                  pa.array([len(words), *counts[common].tolist()], pa.int64())], ["word", "n"])
 
-    counted = (docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    counted = materialize(docs.select("text").mapInArrow(count, "word long, n long")
+                          .groupBy("word").agg(F.sum("n").alias("n")), "common-words")
     total = counted.where("word IS NULL").first()
     total = total["n"] if total else 0
     common = counted.where(F.col("word").isNotNull() & (F.col("n") >= COMMON_SHARE * total)).toArrow()
