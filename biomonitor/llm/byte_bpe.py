@@ -36,6 +36,11 @@ CHUNK = 1 << 18
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 
+def ranks_file(tokenizer_dir: str | None = None) -> str:
+    """The ranks in ``tokenizer_dir``, or in the folder named by ``TOKENIZER_DIR``."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE)
+
+
 @functools.cache
 def encoding(ranks_path: str) -> tiktoken.Encoding:
     with open(ranks_path, "rb") as file:
@@ -126,7 +131,7 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
 def token_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Number of ids, SHA-256 of the ids in decimal joined by spaces, and
     SHA-256 of the decoded bytes."""
-    ranks_path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE)
+    ranks_path = ranks_file(tokenizer_dir)
     tokens = encode(docs, ranks_path)
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -35,8 +35,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the texts that are left."""
-    return byte_bpe.token_digests(docs)
+    """Token ids of the texts that are left: ``doc_id`` and ``ids``."""
+    return byte_bpe.encode(docs, byte_bpe.ranks_file())
 
 
 STAGES = [

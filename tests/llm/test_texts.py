@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from biomonitor.llm import (byte_bpe, language_model, mixing, page_text, quality_rules, repeated_passages,
                             secret_scan, similar_texts, token_store, vector_search)
 
@@ -197,3 +198,9 @@ def test_page_text(spark):
     assert found[3].text == "Head 3\nA&B bold 3 x"
     assert found[52].text == "Head z\nSame words\nA&B bold z x"
     assert found[50].text == found[51].text == ""
+
+
+def test_pipeline_ends_in_token_ids(spark, docs, tokenizers):
+    rows = by_id(corpus_pipeline.encode(spark, docs, ""))
+    path = f"{tokenizers}/{byte_bpe.RANKS_FILE}"
+    assert all(byte_bpe.decode(rows[i].ids, path) == (text or "").encode() for i, text in enumerate(TEXTS))
