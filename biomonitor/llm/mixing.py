@@ -76,15 +76,19 @@ def apportion(cells: DataFrame, group: list[str], cell: list[str], votes: str, s
 
 
 def mix(docs: DataFrame, seed: int = 17, block_words: int = BLOCK_WORDS,
-        shard_words: int = SHARD_WORDS) -> DataFrame:
+        shard_words: int = SHARD_WORDS, key: str = "doc_id") -> DataFrame:
     """How many words of each document the mix takes: ``doc_id``, ``size``,
     ``source_size``, ``target`` (its source's) and ``taken``, repeats counted.
 
     Needs ``doc_id``, ``source`` and ``text``. A null text has size 0 and gives
     nothing; a null source is a source of its own; rows with equal ids count
-    each. The same rows and seed give the same result.
+    each. The same rows and seed give the same result. Another ``key`` of the
+    rows is returned too; it tells rows with equal ids apart and stands in for
+    missing ones.
     """
-    sized = materialize(docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size")),
+    keys = [] if key == "doc_id" else [key]
+    missing = [F.when(F.col("doc_id").isNull(), F.col(k)) for k in keys]
+    sized = materialize(docs.select("doc_id", *keys, "source", F.size(words(F.col("text"))).cast("long").alias("size")),
                         "document-sizes")
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(totals).withColumn(
@@ -97,7 +101,7 @@ def mix(docs: DataFrame, seed: int = 17, block_words: int = BLOCK_WORDS,
 
     placed = (sized.alias("d").join(sources.alias("s"), F.expr("d.source <=> s.source"))
               .select("d.*", "source_size", "target", "seats",
-                      F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col("shards")).alias("shard")))
+                      F.pmod(F.xxhash64("doc_id", *missing, F.lit(seed)), F.col("shards")).alias("shard")))
     shards = (placed.groupBy("source", "shard")
               .agg(F.sum("size").alias("shard_size"), F.first("seats").alias("seats")))
     shards = shards.join(
@@ -107,28 +111,29 @@ def mix(docs: DataFrame, seed: int = 17, block_words: int = BLOCK_WORDS,
             F.col("source").alias("s_source"), F.col("shard").alias("s_shard"), "shard_size",
             F.least(F.col("quota") * block_words, F.col("shard_size") * MAX_REPEATS).alias("wanted"))
 
-    seeded = Window.partitionBy("source", "shard").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "size")
+    seeded = Window.partitionBy("source", "shard").orderBy(F.xxhash64(F.lit(seed), "doc_id", *missing), "doc_id", "size", *keys)
     end = F.sum("size").over(seeded.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     rounds = F.coalesce(F.expr("wanted div nullif(shard_size, 0)"), F.lit(0))
     front = F.col("wanted") - rounds * F.col("shard_size")
     return (placed.withColumn("end", end)
             .join(shards, F.expr("source <=> s_source AND shard = s_shard"))
-            .select("doc_id", "size", "source_size", "target",
+            .select("doc_id", *keys, "size", "source_size", "target",
                     (rounds * F.col("size")
                      + F.greatest(F.lit(0), F.least("end", front) - F.col("end") + F.col("size"))
                      ).cast("long").alias("taken")))
 
 
-def mixed_documents(docs: DataFrame, seed: int = 17) -> DataFrame:
+def mixed_documents(docs: DataFrame, seed: int = 17, key: str = "doc_id") -> DataFrame:
     """The documents as the mix takes them: each row as often as its words are
     taken, rounded to whole documents, so some are left out and some repeat.
 
-    Needs ids that are unique and not null; empty documents are left out.
+    Rows are told apart by ``key``, which must be unique and not null; empty
+    documents are left out.
     """
-    copies = mix(docs, seed).select(
-        F.col("doc_id").alias("__id"), F.expr("int(round(taken / nullif(size, 0)))").alias("__copies")
+    copies = mix(docs, seed, key=key).select(
+        F.col(key).alias("__id"), F.expr("int(round(taken / nullif(size, 0)))").alias("__copies")
     ).where("__copies > 0")
-    return (docs.join(copies, docs["doc_id"] == F.col("__id"))
+    return (docs.join(copies, docs[key] == F.col("__id"))
             .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
             .select(*docs.columns))
 

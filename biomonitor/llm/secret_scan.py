@@ -164,11 +164,11 @@ def listed(found: Column) -> Column:
         ":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
-def redact(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
+def redact(docs: DataFrame, mark: str = "[secret]", key: str = "doc_id") -> DataFrame:
     """Replace every secret in ``text`` by ``mark``; other texts stay as they
-    are, and ``n_chars`` follows the new text. Needs ids that are unique and
-    not null."""
-    found = find_secrets(docs).where(F.size("found") > 0).select(F.col("doc_id").alias("__id"), "found")
+    are, and ``n_chars`` follows the new text. Rows are told apart by ``key``,
+    which must be unique and not null."""
+    found = find_secrets(docs.select(F.col(key).alias("doc_id"), "text")).where(F.size("found") > 0).select(F.col("doc_id").alias("__id"), "found")
 
     def step(state: Column, s: Column) -> Column:
         gap = F.substring(F.col("text"), state["at"] + 1, s["start"] - state["at"])
@@ -179,7 +179,7 @@ def redact(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     clean = F.aggregate("found", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
                         lambda state: F.concat(state["out"], F.substring(
                             F.col("text"), state["at"] + 1, F.length("text"))))
-    return (docs.join(found, docs["doc_id"] == F.col("__id"), "left")
+    return (docs.join(found, docs[key] == F.col("__id"), "left")
             .withColumn("text", F.when(F.col("found").isNotNull(), clean).otherwise(F.col("text")))
             .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
             .select(*docs.columns))

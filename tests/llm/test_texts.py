@@ -204,3 +204,17 @@ def test_pipeline_ends_in_token_ids(spark, docs, tokenizers):
     rows = by_id(corpus_pipeline.encode(spark, docs, ""))
     path = f"{tokenizers}/{byte_bpe.RANKS_FILE}"
     assert all(byte_bpe.decode(rows[i].ids, path) == (text or "").encode() for i, text in enumerate(TEXTS))
+
+
+def test_pipeline_gives_tokens_once_per_group_of_rows(spark, tokenizers, tmp_path):
+    texts = [" ".join(random.Random(i).sample(VOCABULARY, 60)) for i in range(4)]
+    texts[0] += " password=hunter2222"      # made up for this test
+    rows = [(1, texts[0]), (1, texts[0]), (None, texts[1]), (None, texts[2]), (7, texts[3]), (4, texts[3])]
+    (spark.createDataFrame([(i, text, "a", len(text)) for i, text in rows],
+                           "doc_id long, text string, source string, n_chars int")
+     .write.parquet(str(tmp_path / "documents.parquet")))
+    path = f"{tokenizers}/{byte_bpe.RANKS_FILE}"
+    found = [(row.doc_id, byte_bpe.decode(row.ids, path).decode())
+             for row in corpus_pipeline.run(spark, str(tmp_path)).collect()]
+    clean = texts[0].replace("password=hunter2222", "[secret]")
+    assert sorted(found, key=str) == sorted([(1, clean), (None, texts[1]), (None, texts[2]), (4, texts[3])], key=str)
