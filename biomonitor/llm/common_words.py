@@ -16,15 +16,14 @@ from biomonitor.session import materialize
 COMMON_SHARE = 0.0002        # at most 5,000 words are this common
 
 
-def common_words(docs: DataFrame, lower: bool = False) -> tuple[int, np.ndarray, np.ndarray]:
+def common_words(docs: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
     """The number of words of all texts, and the hashes of common words, in
-    order, with their shares. ``lower`` takes A-Z as a-z. A word that common overall is so in some run of texts, so each task
-    reports only those."""
+    order, with their shares. A word that common overall is so in some run of
+    texts, so each task reports only those."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = WordCodes()
         for batch in slices(batches, "text"):
-            texts = [(text or "").encode() for text in batch["text"].to_pylist()]
-            words = [word for text in texts for word in (text.lower() if lower else text).split()]
+            words = [word for text in batch["text"].to_pylist() for word in (text or "").encode().split()]
             names, counts = np.unique(codes.codes(words), return_counts=True)
             common = counts >= COMMON_SHARE * len(words)
             yield pa.RecordBatch.from_arrays(

@@ -1,15 +1,15 @@
 """Score texts with a hierarchical Pitman-Yor language model.
 
-Each context (the word before, where that is common; one shared context for all
-other words; one for the start of a text) is a restaurant whose customers are
-the words seen after it. Customers sit at tables, and every table is a
-customer of the parent restaurant that all contexts share, whose own tables
-draw from a uniform distribution. Words seen in few contexts thus count less
-than words seen in many. The seating is sampled by Gibbs sweeps and the
-predictive probabilities of the samples are averaged.
-
-Words are dealt into parts by hash. A part holds all counts of its words in all
-contexts, so a sweep needs from outside only the totals of each context.
+Each context (the word before; the end of a text stands for the start of the
+next) is a restaurant whose customers are the words seen after it. Customers
+sit at tables, and every table is a customer of the parent restaurant that all
+contexts share, whose own tables draw from a uniform distribution. Words seen
+in few contexts thus count less than words seen in many. The seating is sampled
+by Gibbs sweeps and the predictive probabilities of the samples are averaged.
+
+Counts are rows per context and word, totals are rows per context or per word,
+and sweeps join them. A word seen once after a context fills one table in any
+seating, so only pairs seen more often take part in the sweeps.
 """
 
 from __future__ import annotations
@@ -19,62 +19,43 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biomonitor.llm.common import read_table, slices
-from biomonitor.llm.common_words import common_words
 from biomonitor.llm.windows import WordCodes, mix
 from biomonitor.session import materialize, ship_package
 
-PART_TOKENS = 4_000_000
+PART_ROWS = 1_000_000                    # rows seated in one task
 SWEEPS = 3
 DISCOUNT, STRENGTH = 0.8, 5.0            # of the contexts
 ROOT_DISCOUNT, ROOT_STRENGTH = 0.6, 50.0
 ONE_BY_ONE = 32                          # customers seated singly, later ones in batches
+COMMON_PAIR = 0.00001                    # at most 100,000 pairs are this common
 END = np.uint64(0x5851F42D4C957F2D)      # stands for the end of a text
 
-COUNTS = pa.schema([("part", pa.int32()), ("words", pa.list_(pa.int64())), ("contexts", pa.list_(pa.int32())),
-                    ("counts", pa.list_(pa.int64()))])
-USES = pa.schema([("part", pa.int32()), ("docs", pa.list_(pa.int64())), ("words", pa.list_(pa.int64())),
-                  ("spread", pa.list_(pa.int32())), ("contexts", pa.list_(pa.int32())), ("repeats", pa.list_(pa.int32())),
-                  ("doc", pa.list_(pa.int32()))])
-SCORES = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
-                    ("base_score", pa.float64()), ("score", pa.float64())])
-COUNTS_SQL = "part int, words array<long>, contexts array<int>, counts array<long>"
-USES_SQL = ("part int, docs array<long>, words array<long>, spread array<int>, contexts array<int>, "
-            "repeats array<int>, doc array<int>")
-SCORES_SQL = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-
 
 def held_out(doc_id: int) -> bool:
     """Whether a document is kept from training: one in ten, by its id."""
     return zlib.crc32(str(doc_id).encode()) % 10 == 0
 
 
-def tokens(texts: list[str | None], common: np.ndarray, codes: WordCodes) -> tuple[np.ndarray, ...]:
-    """Word, context and text number of every token; each text ends in ``END``.
-    Contexts are places in ``common``, then one for other words, one for the start."""
+def tokens(texts: list[str | None], codes: WordCodes) -> tuple[np.ndarray, ...]:
+    """Context, word and text number of every token; each text ends in ``END``,
+    which is also the context of the next text's first word."""
     found = [np.append(codes.codes((text or "").encode().lower().split()), END) for text in texts]
-    sizes = np.array([len(f) for f in found])
     words = np.concatenate(found)
-    context = np.full(len(words), len(common), np.int32)
-    if len(common):
-        at = np.minimum(np.searchsorted(common, words), len(common) - 1)
-        context[common[at] == words] = at[common[at] == words]
-    context = np.roll(context, 1)
-    context[np.cumsum(sizes) - sizes] = len(common) + 1
-    return words, context, np.repeat(np.arange(len(texts), dtype=np.int32), sizes)
+    return np.roll(words, 1), words, np.repeat(np.arange(len(texts)), [len(f) for f in found])
+
 
+def pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """One hash for context and word; ``pair_key`` is the same for columns."""
+    return (contexts << np.uint64(1) | contexts >> np.uint64(63)) ^ words
 
-def _pairs(words: np.ndarray, contexts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Sum counts by word and context; sorted by both."""
-    order = np.lexsort((contexts, words))
-    words, contexts, counts = words[order], contexts[order], counts[order]
-    first = np.flatnonzero(np.r_[True, (words[1:] != words[:-1]) | (contexts[1:] != contexts[:-1])]) \
-        if len(words) else np.zeros(0, np.int64)
-    return words[first], contexts[first], np.add.reduceat(counts, first) if len(first) else counts
+
+def pair_key() -> Column:
+    context = F.col("context")
+    return F.shiftleft(context, 1).bitwiseOR(F.shiftrightunsigned(context, 63)).bitwiseXOR(F.col("word"))
 
 
 def seat(counts: np.ndarray, new_table: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -91,89 +72,103 @@ def seat(counts: np.ndarray, new_table: np.ndarray, discount: float, rng: np.ran
     return tables
 
 
-class Seating:
-    """One sampled seating of a part, given the totals of all restaurants."""
-
-    def __init__(self, part: int, sweep: int, words: np.ndarray, contexts: np.ndarray, counts: np.ndarray,
-                 totals: dict):
-        self.totals = totals
-        rng = np.random.default_rng([part, sweep])
-        self.words, self.place = np.unique(words, return_inverse=True)
-        self.tables = np.minimum(counts, 1).astype(np.float64)
-        opening = STRENGTH + DISCOUNT * totals["tables"][contexts]
-        for _ in range(2):
-            self._seat_root(rng)
-            self.tables = seat(counts, opening * self.root[self.place], DISCOUNT, rng)
-        self._seat_root(rng)
+def seated(rows: DataFrame, key: list[str], discount: float, sweep: int, size: int) -> DataFrame:
+    """Sample ``tables`` for rows of ``customers`` and ``opening``, the weight of
+    a new table. Parts and their order follow from ``key``, and so do the draws."""
+    names = [name for name in rows.columns if name != "opening"]
+    schema = ", ".join(f"{name} {rows.schema[name].dataType.simpleString()}" for name in names) + ", tables double"
 
-    def _seat_root(self, rng: np.random.Generator) -> None:
-        t = self.totals
-        customers = np.bincount(self.place, self.tables, len(self.words)).astype(np.int64)
-        opening = (ROOT_STRENGTH + ROOT_DISCOUNT * t["root_tables"]) / (t["vocabulary"] + 1)
-        self.root_tables = seat(customers, np.full(len(customers), opening), ROOT_DISCOUNT, rng)
-        self.unseen = opening / (ROOT_STRENGTH + t["root_customers"])
-        self.root = (customers - ROOT_DISCOUNT * self.root_tables) / (ROOT_STRENGTH + t["root_customers"]) + self.unseen
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by([(name, "ascending") for name in key])
+        rng = np.random.default_rng([table["part"][0].as_py(), sweep, len(key)])
+        tables = seat(table["customers"].to_numpy(), table["opening"].to_numpy(), discount, rng)
+        return table.select(names).append_column("tables", pa.array(tables))
 
+    part = F.pmod(F.xxhash64(*key), F.lit(1 + size // PART_ROWS))
+    return rows.withColumn("part", part).groupBy("part").applyInArrow(run, schema)
 
-def model_part(rows: pa.Table) -> tuple[np.ndarray, ...]:
-    return tuple(rows[name].combine_chunks().flatten().to_numpy() for name in ("words", "contexts", "counts"))
-
-
-def train(docs: DataFrame, common: np.ndarray, parts: int) -> tuple[DataFrame, list[dict]]:
-    """Counts of the training texts by part, and the totals of each sweep."""
-    contexts = len(common) + 2
 
+def count_pairs(docs: DataFrame) -> DataFrame:
+    """``context``, ``word``, how often the pair occurs in training texts
+    (``customers``) and in all texts (``uses``)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = WordCodes()
         for batch in slices(batches, "text"):
-            texts = [text for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist())
-                     if not held_out(doc)]
-            if not texts:
-                continue
-            words, context, _ = tokens(texts, common, codes)
-            words, context, n = _pairs(words, context, np.ones(len(words), np.int64))
-            part = (mix(words) % np.uint64(parts)).astype(np.int32)
-            for p in np.unique(part):
-                at = part == p
-                yield pa.RecordBatch.from_pylist([{"part": p, "words": words[at].view(np.int64),
-                                                   "contexts": context[at], "counts": n[at]}], COUNTS)
-
-    def merge(table: pa.Table) -> pa.Table:
-        words, context, n = model_part(table)
-        words, context, n = _pairs(words.view(np.uint64), context, n)
-        return pa.Table.from_pylist([{"part": table["part"][0].as_py(), "words": words.view(np.int64),
-                                      "contexts": context, "counts": n}], COUNTS)
-
-    counts = materialize(docs.mapInArrow(count, COUNTS_SQL).groupBy("part").applyInArrow(merge, COUNTS_SQL), "word-counts")
-
-    def measure(sweep: int, totals: dict | None):
-        """Customers and tables per context; -1 is the parent, -2 its vocabulary."""
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for i in range(batch.num_rows):
-                    row = pa.Table.from_batches([batch.slice(i, 1)])
-                    words, context, n = model_part(row)
-                    if totals is None:
-                        tables, root, kinds = np.ones(len(n)), len(np.unique(words)), len(np.unique(words))
-                    else:
-                        s = Seating(row["part"][0].as_py(), sweep, words, context, n, totals)
-                        tables, root, kinds = s.tables, s.root_tables.sum(), len(s.words)
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array(np.r_[np.arange(contexts), -1, -2].astype(np.int32)),
-                        pa.array(np.r_[np.bincount(context, n, contexts), tables.sum(), kinds]),
-                        pa.array(np.r_[np.bincount(context, tables, contexts), root, 0.0])],
-                        ["context", "customers", "tables"])
-        rows = (counts.mapInArrow(run, "context int, customers double, tables double")
-                .groupBy("context").agg(F.sum("customers"), F.sum("tables")).collect())
-        found = {row[0]: (row[1], row[2]) for row in rows}
-        of = lambda column: np.array([found.get(c, (0.0, 0.0))[column] for c in range(contexts)])
-        return {"customers": of(0), "tables": of(1), "vocabulary": found.get(-2, (0, 0))[0],
-                "root_customers": found.get(-1, (0, 0))[0], "root_tables": found.get(-1, (0, 0))[1]}
-
-    totals = [measure(0, None)]
+            context, words, doc = tokens(batch["text"].to_pylist(), codes)
+            trained = np.array([not held_out(i) for i in batch["doc_id"].to_pylist()])
+            _, first, pair = np.unique(pair_keys(context, words), return_index=True, return_inverse=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(context[first].view(np.int64)), pa.array(words[first].view(np.int64)),
+                 pa.array(np.bincount(pair, trained[doc]).astype(np.int64)), pa.array(np.bincount(pair))],
+                ["context", "word", "customers", "uses"])
+
+    return materialize(docs.mapInArrow(count, "context long, word long, customers long, uses long")
+                       .groupBy("context", "word").agg(F.sum("customers").alias("customers"), F.sum("uses").alias("uses")),
+                       "word-pairs")
+
+
+def train(pairs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, dict]:
+    """Sample the seating. Returns pairs seen twice or more with their tables by
+    sweep (``t1``, ...), contexts with their ``total`` and tables (``t1``, ...),
+    words with their ``frequency`` and parent probabilities (``p1``, ...), and
+    ``tokens``, ``kinds`` of words and probabilities of unseen words (``p1``, ...)."""
+    seen = pairs.where("customers > 0")
+    once = F.sum((F.col("customers") == 1).cast("double")).alias("once")
+    contexts = materialize(seen.groupBy("context").agg(
+        F.sum("customers").alias("total"), once, F.count("*").cast("double").alias("t0")), "contexts")
+    words = materialize(seen.groupBy("word").agg(
+        F.sum("customers").alias("frequency"), once, F.count("*").alias("tables")), "words")
+    known = words.agg(F.coalesce(F.sum("frequency"), F.lit(0)).alias("tokens"), F.count("*").alias("kinds")).first().asDict()
+    kinds = known["kinds"]
+    repeated = seen.where("customers > 1")
+    many = repeated.count()
+
+    def add_parent(words: DataFrame, sweep: int, root_tables: float) -> tuple[DataFrame, float]:
+        """Seat the parent restaurant, whose customers are the words' ``tables``."""
+        opening = (ROOT_STRENGTH + ROOT_DISCOUNT * root_tables) / (kinds + 1)
+        rows = materialize(seated(words.withColumnRenamed("tables", "customers").withColumn("opening", F.lit(opening)),
+                                  ["word"], ROOT_DISCOUNT, sweep, kinds), "parent")
+        customers, tables = rows.agg(F.sum("customers"), F.sum("tables")).first()
+        weight = ROOT_STRENGTH + (customers or 0)
+        known[f"p{sweep}"] = unseen = (ROOT_STRENGTH + ROOT_DISCOUNT * (tables or 0)) / (kinds + 1) / weight
+        own = (F.col("customers") - ROOT_DISCOUNT * F.col("tables")) / weight
+        return rows.withColumn(f"p{sweep}", own + unseen).drop("customers", "tables"), tables or 0
+
+    words, root_tables = add_parent(words, 0, kinds)
     for sweep in range(1, SWEEPS + 1):
-        totals.append(measure(sweep, totals[-1]))
-    return counts, totals
+        opening = (STRENGTH + DISCOUNT * F.col("__context")) * F.col("__parent")
+        rows = (repeated.join(contexts.select("context", F.col(f"t{sweep - 1}").alias("__context")), "context")
+                .join(words.select("word", F.col(f"p{sweep - 1}").alias("__parent")), "word")
+                .withColumn("opening", opening).drop("__context", "__parent"))
+        repeated = materialize(seated(rows, ["context", "word"], DISCOUNT, sweep, many)
+                               .withColumnRenamed("tables", f"t{sweep}"), "seating")
+        tables = lambda key: repeated.groupBy(key).agg(F.sum(f"t{sweep}").alias("__more"))
+        total = F.col("once") + F.coalesce("__more", F.lit(0.0))
+        contexts = materialize(contexts.join(tables("context"), "context", "left")
+                               .withColumn(f"t{sweep}", total).drop("__more"), "contexts")
+        words, root_tables = add_parent(words.join(tables("word"), "word", "left").withColumn(
+            "tables", total.cast("long")).drop("__more"), sweep, root_tables)
+    return repeated, contexts, words, known
+
+
+def pair_scores(pairs: DataFrame) -> tuple[DataFrame, dict]:
+    """``pair`` (its hash), ``uses``, whether its word is ``known``, and its log10
+    probabilities ``base`` and ``score``; and what ``train`` says of all words."""
+    repeated, contexts, words, known = train(pairs)
+    sweeps = range(1, SWEEPS + 1)
+    tables = sum((F.col(f"t{s}") for s in sweeps), F.lit(0.0)) / SWEEPS
+    with_own = lambda rows, tables: rows.select(
+        "context", "word", "uses", (F.col("customers") - DISCOUNT * tables).alias("own"))
+    own = with_own(pairs.where("customers <= 1"), F.col("customers")).unionByName(with_own(repeated, tables))
+    parent = sum(((STRENGTH + DISCOUNT * F.coalesce(f"t{s}", F.lit(0.0))) * F.coalesce(f"p{s}", F.lit(known[f"p{s}"]))
+                  for s in sweeps), F.lit(0.0)) / SWEEPS
+    frequency = F.coalesce("frequency", F.lit(0))
+    return materialize(
+        own.join(contexts.drop("once"), "context", "left").join(words.drop("once"), "word", "left").select(
+            pair_key().alias("pair"), "uses", (frequency > 0).cast("long").alias("known"),
+            F.log10((frequency + 0.1) / (known["tokens"] + 0.1 * (known["kinds"] + 1))).alias("base"),
+            F.log10((F.col("own") + parent) / (STRENGTH + F.coalesce("total", F.lit(0)))).alias("score")),
+        "pair-scores"), known
 
 
 def score(docs: DataFrame) -> DataFrame:
@@ -184,78 +179,53 @@ def score(docs: DataFrame) -> DataFrame:
 
     Words are lower-cased (A-Z); a text ends in a token of its own, all there is
     to a null or empty text. Rows without an id are left out, rows that share
-    one are added up.
+    one are added up. Common pairs are scored where the texts are read; the
+    others, none of which makes up much of the texts, are joined to their scores.
     """
-    ship_package(docs.sparkSession)
+    spark = docs.sparkSession
+    ship_package(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
-    total, common, _ = common_words(docs, lower=True)
-    parts = int(1 + total // PART_TOKENS)
-    counts, totals = train(docs, common, parts)
-    trained = float(totals[0]["customers"].sum())
-    vocabulary = totals[0]["vocabulary"]
+    pairs, known = pair_scores(count_pairs(docs))
+    total = pairs.agg(F.sum("uses")).first()[0] or 0
+    common = pairs.where(F.col("uses") >= COMMON_PAIR * total).toArrow()
+    order = np.argsort(common["pair"].to_numpy().view(np.uint64))
+    table = spark.sparkContext.broadcast(
+        [common["pair"].to_numpy().view(np.uint64)[order],
+         *(common[name].to_numpy()[order] for name in ("known", "base", "score"))])
 
     def use(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = WordCodes()
+        """Per text a row with the sums over its common pairs, under a key that
+        spreads such rows, and a row for each other pair."""
+        codes, (keys, *values) = WordCodes(), table.value
         for batch in slices(batches, "text"):
             ids = batch["doc_id"].to_numpy()
-            words, context, doc = tokens(batch["text"].to_pylist(), common, codes)
-            part = (mix(words) % np.uint64(parts)).astype(np.int32)
-            order = np.lexsort((doc, context, words, part))
-            for rows in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
-                w, c = words[rows], context[rows]
-                new_word = np.r_[True, w[1:] != w[:-1]]
-                pair = np.flatnonzero(new_word | np.r_[True, c[1:] != c[:-1]])
-                word = np.flatnonzero(new_word[pair])
-                present, local = np.unique(doc[rows], return_inverse=True)
-                yield pa.RecordBatch.from_pylist([{
-                    "part": part[rows[0]], "docs": ids[present], "words": w[pair[word]].view(np.int64),
-                    "spread": np.diff(word, append=len(pair)).astype(np.int32), "contexts": c[pair],
-                    "repeats": np.diff(pair, append=len(rows)).astype(np.int32), "doc": local.astype(np.int32)}], USES)
-
-    def evaluate(uses: pa.Table, model: pa.Table) -> pa.Table:
-        if not uses.num_rows:
-            return SCORES.empty_table()
-        if model.num_rows:
-            words, context, n = model_part(model)
-            part = model["part"][0].as_py()
-        else:
-            words, context, n, part = np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.int64), 0
-        samples = [Seating(part, sweep, words, context, n, totals[sweep - 1]) for sweep in range(1, SWEEPS + 1)]
-        kinds, place = samples[0].words, samples[0].place
-        frequency = np.bincount(place, n, len(kinds))
-        width = len(common) + 2
-        keys = place * width + context
-        order = np.argsort(keys)
-        keys = keys[order]
-        out = []
-        for i in range(uses.num_rows):
-            get = lambda name: uses[name][i].values.to_numpy()
-            w, c = np.repeat(get("words"), get("spread")), get("contexts")
-            at = np.minimum(np.searchsorted(kinds, w), max(len(kinds) - 1, 0))
-            known = kinds[at] == w if len(kinds) else np.zeros(len(w), bool)
-            seen = np.where(known, frequency[at], 0) if len(kinds) else np.zeros(len(w))
-            pair = np.minimum(np.searchsorted(keys, at * width + c), max(len(keys) - 1, 0))
-            met = known & (keys[pair] == at * width + c) if len(keys) else known
-            chance = np.zeros(len(w))
-            for s in samples:
-                weight = STRENGTH + s.totals["customers"][c]
-                parent = np.where(known, s.root[at], s.unseen) if len(kinds) else np.full(len(w), s.unseen)
-                own = np.where(met, n[order[pair]] - DISCOUNT * s.tables[order[pair]], 0) if len(keys) else 0
-                chance += (own + (STRENGTH + DISCOUNT * s.totals["tables"][c]) * parent) / weight / SWEEPS
-            repeats, doc, docs_ = get("repeats"), get("doc"), get("docs")
-            add = lambda values: np.bincount(doc, np.repeat(values, repeats), len(docs_))
-            base = np.log10((seen + 0.1) / (trained + 0.1 * (vocabulary + 1)))
-            out.append(pa.table([docs_, np.bincount(doc, minlength=len(docs_)), add(seen > 0).astype(np.int64),
-                                 add(base), add(np.log10(chance))], schema=SCORES))
-        return pa.concat_tables(out)
-
-    partial = (docs.mapInArrow(use, USES_SQL).groupBy("part").cogroup(counts.groupBy("part"))
-               .applyInArrow(evaluate, SCORES_SQL))
-    return partial.groupBy("doc_id").agg(
-        F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
-        F.sum("base_score").alias("base_score"), F.sum("score").alias("score")).select(
+            context, words, doc = tokens(batch["text"].to_pylist(), codes)
+            sizes, pair = np.bincount(doc), pair_keys(context, words)
+            at = np.minimum(np.searchsorted(keys, pair), max(len(keys) - 1, 0))
+            is_common = keys[at] == pair if len(keys) else np.zeros(len(pair), bool)
+            sums = [np.bincount(doc[is_common], v[at[is_common]], len(ids)) for v in values]
+            pair, doc = pair[~is_common], doc[~is_common]
+            order = np.lexsort((pair, doc))
+            pair, doc = pair[order], doc[order]
+            first = np.flatnonzero(np.r_[True, (pair[1:] != pair[:-1]) | (doc[1:] != doc[:-1])][:len(pair)])
+            none = np.zeros(len(first))
+            columns = [np.r_[ids, ids[doc[first]]], np.r_[mix(ids.view(np.uint64)), pair[first]].view(np.int64),
+                       np.r_[np.zeros(len(ids), np.int64), np.diff(first, append=len(pair))],
+                       np.r_[sizes, none].astype(np.int64)]
+            yield pa.RecordBatch.from_arrays(
+                [*map(pa.array, columns), pa.array(np.r_[sums[0], none].astype(np.int64)),
+                 *(pa.array(np.r_[s, none]) for s in sums[1:])],
+                ["doc_id", "pair", "n", "n_tokens", "n_known", "base_score", "score"])
+
+    scores = pairs.where(F.col("uses") < COMMON_PAIR * total).select(
+        "pair", "known", F.col("base").alias("pair_base"), F.col("score").alias("pair_score"))
+    uses = docs.mapInArrow(use, "doc_id long, pair long, n long, n_tokens long, n_known long, base_score double, score double")
+    added = lambda name, value: F.sum(F.col(name) + F.coalesce(F.col("n") * F.col(value), F.lit(0))).alias(name)
+    return uses.join(scores, "pair", "left").groupBy("doc_id").agg(
+        F.sum("n_tokens").alias("n_tokens"), added("n_known", "known"), added("base_score", "pair_base"),
+        added("score", "pair_score")).select(
             "doc_id", (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0).alias("held_out"),
-            "n_tokens", "n_known", F.lit(int(trained)).cast("long").alias("train_tokens"), "base_score", "score")
+            "n_tokens", "n_known", F.lit(known["tokens"]).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def perplexity(scored: DataFrame, column: str = "score") -> float:

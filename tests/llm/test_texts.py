@@ -189,6 +189,17 @@ def test_language_model(docs, empty):
     assert language_model.score(empty).count() == 0
 
 
+def test_language_model_learns_pairs_of_rare_words(spark):
+    # Every first word is far too rare to be common, and always has the same follower.
+    names = [f"{a}{b}" for a in range(60) for b in range(60)]
+    texts = [" ".join(f"a{n} b{n}" for n in random.Random(i).sample(names, 600)) for i in range(60)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = by_id(language_model.score(table))
+    scored = sum(row.score for row in rows.values() if row.held_out)
+    base = sum(row.base_score for row in rows.values() if row.held_out)
+    assert scored > 0.75 * base
+
+
 def test_page_text(spark):
     page = ("<html><head><title>T</title></head><body><nav>menu</nav><article><h1>Head {0}</h1><p>Same words"
             "<p>A&amp;B <b>b</b>old\n {0}<br>x<div class='comments'>nice</div></article><footer>f</footer>")
