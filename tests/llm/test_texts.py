@@ -200,6 +200,13 @@ def test_language_model_learns_pairs_of_rare_words(spark):
     assert scored > 0.75 * base
 
 
+def test_common_pairs_score_as_joined_ones(docs, monkeypatch):
+    rows = by_id(language_model.score(docs))
+    monkeypatch.setattr(language_model, "COMMON_PAIR", 2.0)       # no pair is that common
+    joined = by_id(language_model.score(docs))
+    assert {i: row.score for i, row in joined.items()} == pytest.approx({i: row.score for i, row in rows.items()})
+
+
 def test_page_text(spark):
     page = ("<html><head><title>T</title></head><body><nav>menu</nav><article><h1>Head {0}</h1><p>Same words"
             "<p>A&amp;B <b>b</b>old\n {0}<br>x<div class='comments'>nice</div></article><footer>f</footer>")
