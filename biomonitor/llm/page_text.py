@@ -1,29 +1,31 @@
-"""Extract the main text of web pages by learning each host's template.
-
-A few pages of a host are aligned by simple tree matching. Text that sits at
-the same place with the same wording in all of them belongs to the template;
-what varies is content. A page is then aligned with its host's template and
-loses what matches it, besides the parts whose tags or names mark them as
-menus, headers, footers, sidebars, notices, adverts, forms or comments.
+"""Extract the main text of web pages, learning each host's template.
+
+A page's article is the element marked as such, wherever it lies, less the
+parts whose tags or names mark them as menus, headers, footers, sidebars,
+notices, adverts, forms or comments. A page without one is taken whole, less
+those parts and its host's template: text that stands at the same place with
+the same wording in at least half of the host's pages. Pages with nearly the
+same text count as one there, since what they share may be their article.
 """
 
 from __future__ import annotations
 
-import json
 import re
+import zlib
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biomonitor.llm.common import read_table, slices
+from biomonitor.llm.similar_texts import similar_groups
 from biomonitor.session import materialize, ship_package
 
-SAMPLES = 5                 # pages that a host's template is learnt from
-LEAST_SAMPLES = 3           # with fewer different ones nothing counts as template
-MAX_SAMPLE_CHARS = 200_000
+LEAST_PAGES = 3             # with fewer different ones nothing counts as template
+WRAPPER_SHARE = 0.9         # of a page's text, from which a part is no mere side part
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = set("address article aside blockquote body caption center dd details dialog div dl dt fieldset "
@@ -31,24 +33,26 @@ BLOCKS = set("address article aside blockquote body caption center dd details di
              "pre section summary table tbody td tfoot th thead tr ul".split())
 UNWANTED = set("head script style noscript template iframe object svg canvas nav footer aside form button "
                "select textarea dialog menu".split())
+INVISIBLE = set("head script style noscript template iframe object svg canvas".split())
 UNWANTED_ROLES = set("navigation banner contentinfo complementary search dialog alert form".split())
 UNWANTED_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|banner|sponsor(?:ed)?|promo|cookies?|consent|gdpr|"
+    r"(?:^|\s)(?:(?:site|cookie|ad)[_-])?(?:ads?|adverts?|advertisement|advertising|banner|sponsor(?:ed)?|promo|cookies?|consent|gdpr|"
     r"notices?|alert|popup|modal|newsletter|subscribe|signup|login|nav|navbar|navigation|menu|breadcrumbs?|"
     r"sidebar|side|widget|related|share|social|comments?|replies|respond|disqus|footer|header|masthead)"
-    r"(?:$|[\s_-])", re.I)
+    r"(?:$|\s)", re.I)
 CLOSED_BY_SAME = {"li": {"ul", "ol", "menu"}, "td": {"tr"}, "th": {"tr"}, "tr": {"table", "tbody", "thead"},
                   "dt": {"dl"}, "dd": {"dl"}, "option": {"select"}}
 UNFINISHED_TAG = re.compile(r"<[a-zA-Z/!][^<>]*\Z")
 
 
 class Node:
-    """An element: its tag and its children, elements and strings."""
+    """An element: its tag and its children, elements and strings. One that is
+    unwanted only for its name or as a form may turn out to wrap the page."""
 
-    __slots__ = ("tag", "unwanted", "kids")
+    __slots__ = ("tag", "unwanted", "may_wrap", "kids")
 
-    def __init__(self, tag: str, unwanted: bool = False):
-        self.tag, self.unwanted, self.kids = tag, unwanted, []
+    def __init__(self, tag: str, unwanted: bool = False, may_wrap: bool = False):
+        self.tag, self.unwanted, self.may_wrap, self.kids = tag, unwanted, may_wrap, []
 
 
 class TreeBuilder(HTMLParser):
@@ -76,10 +80,12 @@ class TreeBuilder(HTMLParser):
         found = dict(attrs)
         names = f"{found.get('class') or ''} {found.get('id') or ''}"
         in_article = any(node.tag in ("article", "main") for node in self.open)
-        unwanted = (tag in UNWANTED or (tag == "header" and not in_article)
-                    or (found.get("role") or "").lower() in UNWANTED_ROLES or "hidden" in found
-                    or (tag not in ("html", "body", "main") and bool(UNWANTED_NAMES.search(names))))
-        node = Node(tag, unwanted)
+        role = (found.get("role") or "").lower()
+        surely = ((tag in UNWANTED and tag != "form") or (tag == "header" and not in_article)
+                  or (role in UNWANTED_ROLES and role != "form") or "hidden" in found)
+        maybe = (tag == "form" or role == "form"
+                 or (tag not in ("html", "body", "main", "header") and bool(UNWANTED_NAMES.search(names))))
+        node = Node(tag, surely or maybe, maybe and not surely)
         self.open[-1].kids.append(node)
         if tag not in VOID:
             self.open.append(node)
@@ -109,34 +115,52 @@ def parse(html: str | None) -> Node:
     return builder.root
 
 
-def main_parts(root: Node) -> list[Node]:
-    """The outermost wanted articles, or the whole page where it has none."""
-    found, stack = [], [root]
+def articles(root: Node) -> list[Node]:
+    """The outermost articles: wanted ones, or else those in unwanted parts."""
+    for anywhere in (False, True):
+        found, stack = [], [root]
+        while stack:
+            node = stack.pop()
+            if node.tag in ("article", "main") and (anywhere or not node.unwanted):
+                found.append(node)
+            elif node.tag not in INVISIBLE and (anywhere or not node.unwanted):
+                stack.extend(kid for kid in reversed(node.kids) if isinstance(kid, Node))
+        if any(lines(node) for node in found):
+            return found
+    return []
+
+
+def open_wrappers(root: Node) -> None:
+    """Take parts that hold nearly all text of the page as wanted."""
+    order, stack = [], [root]
     while stack:
         node = stack.pop()
-        if node.tag in ("article", "main") and not node.unwanted:
-            found.append(node)
-        elif not node.unwanted:
-            stack.extend(kid for kid in reversed(node.kids) if isinstance(kid, Node))
-    return found or [root]
-
-
-def blocks(root: Node) -> list:
-    """The tree as nested lists: [tag, child, ...] for blocks, strings for the
-    text between them, in page order. Inline elements dissolve in the text, and
-    unwanted parts are left out. White space is one space, and none at the ends."""
-    top: list = [root.tag]
+        order.append(node)
+        stack.extend(kid for kid in node.kids if isinstance(kid, Node) and (kid.may_wrap or not kid.unwanted))
+    sizes: dict[int, int] = {}
+    for node in reversed(order):
+        sizes[id(node)] = sum(len(kid.strip()) if isinstance(kid, str) else sizes.get(id(kid), 0) for kid in node.kids)
+    for node in order:
+        if node.may_wrap and sizes[id(node)] >= WRAPPER_SHARE * sizes[id(root)]:
+            node.unwanted = False
+
+
+def lines(root: Node) -> list[tuple[int, str]]:
+    """The text of each block with a hash of the blocks it lies in, in page
+    order. Inline elements dissolve in the text, and unwanted parts are left
+    out. White space is one space, and none at the ends."""
+    found: list[tuple[int, str]] = []
     text: list[str] = []
 
-    def end_text(into: list) -> None:
+    def end_text(path: int) -> None:
         joined = " ".join("".join(text).split())
         text.clear()
         if joined:
-            into.append(joined)
+            found.append((path, joined))
 
-    stack = [(iter(root.kids), top, False)]
+    stack = [(iter(root.kids), 0, False)]
     while stack:
-        kids, into, is_block = stack[-1]
+        kids, path, is_block = stack[-1]
         for kid in kids:
             if isinstance(kid, str):
                 text.append(kid)
@@ -144,127 +168,75 @@ def blocks(root: Node) -> list:
                 text.append(" ")
             elif not kid.unwanted:
                 if kid.tag in BLOCKS:
-                    end_text(into)
-                    inner = [kid.tag]
-                    into.append(inner)
-                    stack.append((iter(kid.kids), inner, True))
+                    end_text(path)
+                    stack.append((iter(kid.kids), zlib.crc32(f"{kid.tag} ".encode(), path), True))
                 else:
-                    stack.append((iter(kid.kids), into, False))
+                    stack.append((iter(kid.kids), path, False))
                 break
             elif kid.tag in BLOCKS:
-                end_text(into)
+                end_text(path)
         else:
             stack.pop()
             if is_block or not stack:
-                end_text(into)
-    return top
-
-
-def match(a: list | str, b: list | str) -> tuple[int, list[tuple[int, int]]]:
-    """Simple tree matching: the most nodes of two trees that can be paired
-    with parents and order kept, and the children paired for it. Only equal
-    strings and equal tags match."""
-    if isinstance(a, str) or isinstance(b, str):
-        return int(a == b), []
-    if a[0] != b[0]:
-        return 0, []
-    gain = [[match(x, y)[0] for y in b[1:]] for x in a[1:]]
-    best = [[0] * len(b) for _ in a]
-    for i in range(1, len(a)):
-        for j in range(1, len(b)):
-            best[i][j] = max(best[i - 1][j], best[i][j - 1], best[i - 1][j - 1] + gain[i - 1][j - 1])
-    pairs, i, j = [], len(a) - 1, len(b) - 1
-    while i and j:
-        if best[i][j] == best[i - 1][j]:
-            i -= 1
-        elif best[i][j] == best[i][j - 1]:
-            j -= 1
-        else:
-            pairs.append((i, j))
-            i, j = i - 1, j - 1
-    return best[-1][-1] + 1, pairs[::-1]
-
-
-def common_part(a: list | str, b: list | str) -> list | str | None:
-    """What two trees share, cut down to the branches that end in text."""
-    if isinstance(a, str):
-        return a if a == b else None
-    kids = [common_part(a[i], b[j]) for i, j in match(a, b)[1]]
-    kids = [kid for kid in kids if kid]
-    return [a[0], *kids] if kids else None
-
-
-def without_template(tree: list, template: list | None) -> Iterator[str]:
-    """The strings of a tree that its host's template does not hold."""
-    paired = dict(match(template, tree)[1]) if template else {}
-    partner = {j: template[i] for i, j in paired.items()}
-    for j, kid in enumerate(tree[1:], 1):
-        if isinstance(kid, list):
-            yield from without_template(kid, partner.get(j))
-        elif j not in partner:
-            yield kid
-
-
-def learn_template(pages: list[str]) -> list | None:
-    """What all sample pages of a host share. Copies of one page show nothing,
-    so without enough different pages there is no template."""
-    trees = []
-    for html in pages:
-        tree = ["#page", *(blocks(part) for part in main_parts(parse(html)))]
-        if tree not in trees:
-            trees.append(tree)
-    if len(trees) < LEAST_SAMPLES:
-        return None
-    shared: list | None = trees[0]
-    for tree in trees[1:]:
-        shared = common_part(shared, tree) if shared else None
-    return shared
-
-
-def extract(html: str | None, template: list | None = None) -> str:
-    """The main text of a page, one line per block."""
-    tree = ["#page", *(blocks(part) for part in main_parts(parse(html)))]
-    return "\n".join(without_template(tree, template))
+                end_text(path)
+    return found
+
+
+def extract(html: str | None) -> tuple[bool, list[tuple[int, str]]]:
+    """Whether a page has an article, and the lines of it or of the whole page."""
+    root = parse(html)
+    found = articles(root)
+    if not found:
+        open_wrappers(root)
+    return bool(found), [line for node in found or [root] for line in lines(node)]
+
+
+def template_lines(pages: DataFrame) -> DataFrame:
+    """``host`` and ``line`` (a hash of place and wording) of what at least half
+    of a host's different pages share, for ``pages`` with ``row``, ``host``,
+    ``text`` and ``places``."""
+    groups = similar_groups(pages.select(F.col("row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("row"), F.col("component_id").alias("page"))
+    grouped = materialize(pages.select("row", "host", "places").join(groups, "row").select("host", "page", "places"), "page-lines")
+    different = grouped.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages"))
+    shared = (grouped.select("host", "page", F.explode("places").alias("line")).distinct()
+              .groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_PAGES))
+    return shared.join(different, "host").where("2 * n >= pages").select("host", "line")
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and ``text`` for pages with ``page_id``, ``url`` and
-    ``html``. A null or empty page has an empty text; pages without a host in
-    their address share one template. Every row gives a row.
-
-    Templates are learnt from a fixed number of pages per host, chosen by hash,
-    so hosts of any size cost the same; every page is then taken on its own.
+    ``html``, one line per block. A null or empty page has an empty text; pages
+    without a host in their address share one template. Every row gives a row.
     """
     ship_package(pages.sparkSession)
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)", 1))
-    pages = pages.select("page_id", "url", "html", host.alias("host"))
-    order = F.struct(F.xxhash64("page_id").alias("hash"), "page_id")
-    chosen = (pages.where(F.length("html").between(1, MAX_SAMPLE_CHARS))
-              .groupBy("host", F.pmod(F.xxhash64("page_id", F.lit(1)), F.lit(SAMPLES)).alias("sample"))
-              .agg(F.min(order)["page_id"].alias("page_id")))
-    samples = pages.join(chosen.select("page_id"), "page_id", "left_semi").select("host", "html")
-
-    def learn(table: pa.Table) -> pa.Table:
-        template = learn_template(sorted(table["html"].to_pylist()))
-        return pa.table({"host": table["host"][:1], "template": pa.array([json.dumps(template)])})
-
-    templates = materialize(samples.groupBy("host").applyInArrow(learn, "host string, template string")
-                            .where("template <> 'null'"), "templates")
+    key = pages.schema["page_id"].dataType.simpleString()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, list] = {}
         for batch in slices(batches, "html"):
-            texts = []
-            for html, template in zip(batch["html"].to_pylist(), batch["template"].to_pylist()):
-                if template and template not in known:
-                    known = {template: json.loads(template)}
-                texts.append(extract(html, known[template] if template else None))
-            yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())],
-                                             ["page_id", "url", "text"])
-
-    key = pages.schema["page_id"].dataType.simpleString()
-    return pages.join(templates, "host", "left").select("page_id", "url", "html", "template").mapInArrow(
-        read, f"page_id {key}, url string, text string")
+            found = [extract(html) for html in batch["html"].to_pylist()]
+            texts = ["\n".join(text for _, text in lines) for _, lines in found]
+            places = [None if whole else [xxhash.xxh3_64_intdigest(text.encode("utf-8", "replace"), path) >> 1 for path, text in lines]
+                      for whole, lines in found]
+            yield pa.RecordBatch.from_arrays(
+                [batch["page_id"], batch["url"], batch["host"], pa.array(texts, pa.string()),
+                 pa.array(places, pa.list_(pa.int64()))], ["page_id", "url", "host", "text", "places"])
+
+    parsed = materialize(
+        pages.select("page_id", "url", "html", host.alias("host"))
+        .mapInArrow(read, f"page_id {key}, url string, host string, text string, places array<long>")
+        .withColumn("row", F.monotonically_increasing_id()), "page-lines")
+    done = parsed.where("places IS NULL").select("page_id", "url", "text")
+    others = parsed.where("places IS NOT NULL")
+    if others.isEmpty():
+        return done
+    template = template_lines(others)
+    dropped = (others.select("row", "host", F.explode("places").alias("line")).join(template, ["host", "line"])
+               .groupBy("row").agg(F.collect_set("line").alias("dropped")))
+    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("dropped", F.get("places", i)))
+    return done.unionByName(others.join(dropped, "row", "left").select(
+        "page_id", "url", F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text")))
 
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:

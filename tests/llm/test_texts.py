@@ -213,7 +213,7 @@ def test_page_text(spark):
     rows = [(i, "http://h.example/" + str(i), page.format(i)) for i in range(12)]
     rows += [(50, None, None), (51, "no address", ""), (52, "http://one.example/", page.format("z"))]
     found = by_id(page_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")), "page_id")
-    assert found[3].text == "Head 3\nA&B bold 3 x"
+    assert found[3].text == "Head 3\nSame words\nA&B bold 3 x"
     assert found[52].text == "Head z\nSame words\nA&B bold z x"
     assert found[50].text == found[51].text == ""
 
@@ -236,3 +236,12 @@ def test_pipeline_gives_tokens_once_per_group_of_rows(spark, tokenizers, tmp_pat
              for row in corpus_pipeline.run(spark, str(tmp_path)).collect()]
     clean = texts[0].replace("password=hunter2222", "[secret]")
     assert sorted(found, key=str) == sorted([(1, clean), (None, texts[1]), (None, texts[2]), (4, texts[3])], key=str)
+
+
+def test_articles_in_wrappers_are_found():
+    text = lambda html: "\n".join(line for _, line in page_text.extract(html)[1])
+    article = "<header class='entry-header'><h1>Head</h1></header><p>Body"
+    for page in ("<form><article>{}</article></form>", "<div class='has-sidebar'><article>{}</article></div>",
+                 "<article class='post category-social'>{}</article>", "<div class='widget'><main>{}</main></div>"):
+        assert text("<body><nav>menu</nav>" + page.format(article)) == "Head\nBody"
+    assert text("<body><form><nav>menu</nav><div class='sidebar'>x</div><p>All of the page</p></form>") == "All of the page"
