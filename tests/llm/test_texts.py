@@ -245,3 +245,13 @@ def test_articles_in_wrappers_are_found():
                  "<article class='post category-social'>{}</article>", "<div class='widget'><main>{}</main></div>"):
         assert text("<body><nav>menu</nav>" + page.format(article)) == "Head\nBody"
     assert text("<body><form><nav>menu</nav><div class='sidebar'>x</div><p>All of the page</p></form>") == "All of the page"
+
+
+def test_template_is_counted_over_different_pages(spark):
+    words = lambda seed, n: " ".join(random.Random(seed).sample(VOCABULARY, n))
+    # The notice is missing on every fourth page; the other host has edited copies of one text.
+    rows = [(i, "http://a.example/", f"<body>{'<p>A notice</p>' if i % 4 else ''}<div><p>{words(i, 60)}</div>") for i in range(12)]
+    rows += [(i, "http://b.example/", f"<body><p>{words(99, 200)}<p>{words(98, 100)}<p>edit {i}") for i in range(20, 30)]
+    found = by_id(page_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")), "page_id")
+    assert all(found[i].text == words(i, 60) for i in range(12))
+    assert all(found[i].text == f"{words(99, 200)}\n{words(98, 100)}\nedit {i}" for i in range(20, 30))
