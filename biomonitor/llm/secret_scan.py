@@ -4,14 +4,17 @@ Known forms are credentials assigned to a name, cloud access keys and long
 hexadecimal strings. Any other unbroken string is put through a battery of
 randomness tests for the encoding its characters suggest: chi-squared
 uniformity over the alphabet, the runs test and lag-one serial correlation. A
-string that passes all three counts as random if ordinary wording would
-hardly look so uniform at its length. Over all strings of the collection that
+string that passes all three counts as random if it is far likelier as random
+characters than as wording, which keeps to frequent letters and seldom changes
+between letters, digits and signs. Over all strings of the collection that
 decision holds the share of false discoveries to a set rate
 (Benjamini-Hochberg).
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,13 +28,26 @@ HEX = r"[0-9a-f]{32,}"
 STRING = r"[A-Za-z0-9+/_=-]{20,}"
 KINDS = ("assign", "access", "hex", "random")
 
-# Encoding -> pattern, alphabet, and the chance that two characters of an
-# ordinary string of that kind are equal (decimal digits, letters of words).
+# Encoding -> pattern and alphabet.
 ENCODINGS = {
-    "hex": (r"^[0-9a-fA-F]+$", "0123456789abcdef", 0.1),
-    "base32": (r"^[A-Z2-7]+=*$", "abcdefghijklmnopqrstuvwxyz234567", 0.065),
-    "base64": (r"", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", 0.065),
+    "hex": (r"^[0-9a-fA-F]+$", "0123456789abcdef"),
+    "base32": (r"^[A-Z2-7]+=*$", "abcdefghijklmnopqrstuvwxyz234567"),
+    "base64": (r"", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
 }
+
+# Ordinary strings: how often a lower-case letter (a), capital (A), digit (0) or
+# sign (-) is followed by each, and the percentage of each letter in English,
+# mixed with equal shares to allow for other languages.
+FOLLOWERS = {"a": {"a": 0.92, "A": 0.03, "0": 0.02, "-": 0.03}, "A": {"a": 0.60, "A": 0.34, "0": 0.03, "-": 0.03},
+             "0": {"a": 0.05, "A": 0.03, "0": 0.85, "-": 0.07}, "-": {"a": 0.50, "A": 0.20, "0": 0.20, "-": 0.10}}
+LETTERS = dict(zip("etaoinshrdlcumwfgypbvkjxqz", (
+    12.7, 9.1, 8.2, 7.5, 7.0, 6.7, 6.3, 6.1, 6.0, 4.3, 4.0, 2.8, 2.8, 2.4, 2.4, 2.2, 2.0, 2.0, 1.9, 1.5, 1.0, 0.8,
+    0.15, 0.15, 0.1, 0.07)))
+EVEN_SHARE = 0.3
+# How vowels and consonants alternate: (before, after) -> factor on the shares.
+VOWEL, CONSONANT = "[aeiou]", "[b-df-hj-np-tv-z]"
+ALTERNATION = {(CONSONANT, VOWEL): 1.6, (CONSONANT, CONSONANT): 0.711, (VOWEL, VOWEL): 0.523, (VOWEL, CONSONANT): 1.23}
+
 REJECT_Z = 3.3          # two-sided 0.1% for each test of the battery
 FALSE_DISCOVERIES = 0.001
 
@@ -67,10 +83,30 @@ def known_spans(text: Column) -> Column:
                     spans(text, ACCESS, "access"), spans(text, HEX, "hex"))
 
 
+def rarity(body: Column) -> Column:
+    """Minus log10 of the chance of a string under the model of ordinary ones.
+    Capitals count as small letters where there are no others."""
+    cased = F.when(F.rlike(body, F.lit("[a-z]")), body).otherwise(F.lower(body))
+    kinds = F.regexp_replace(F.regexp_replace(F.regexp_replace(F.regexp_replace(
+        cased, "[^A-Za-z0-9]", "-"), "[0-9]", "0"), "[A-Z]", "A"), "[a-z]", "a")
+
+    def total(kinds: Column) -> Column:
+        of = lambda text, part: F.length(text) - F.length(F.replace(text, F.lit(part), F.lit("")))
+        small = F.lower(body)
+        terms = [F.regexp_count(kinds, F.lit(f"{a}(?={b})")) * -math.log10(chance)
+                 for a, row in FOLLOWERS.items() for b, chance in row.items()]
+        terms += [of(small, letter) * -math.log10((1 - EVEN_SHARE) * share / 100 + EVEN_SHARE / 26)
+                  for letter, share in LETTERS.items()]
+        terms += [F.regexp_count(small, F.lit(f"{a}(?={b})")) * -math.log10(factor)
+                  for (a, b), factor in ALTERNATION.items()]
+        return sum(terms, of(kinds, "0") * math.log10(10) + of(kinds, "-") * math.log10(2))
+    return let(kinds, total)
+
+
 def battery(value: Column) -> Column:
-    """Test one string: ``passed`` (no test rejects randomness) and ``z``, how
-    far its uniformity lies below that of ordinary strings of its length."""
-    def tests(body: Column, alphabet: str, same: float) -> Column:
+    """Test one string: ``passed`` (no test rejects randomness) and ``evidence``,
+    log10 of how much likelier it is as a random string than as an ordinary one."""
+    def tests(body: Column, alphabet: str) -> Column:
         size = len(alphabet)
         letters = F.array(*map(F.lit, alphabet))
         n = F.length(body).cast("double")
@@ -79,8 +115,6 @@ def battery(value: Column) -> Column:
         chi = squares * size / n - n
         # Wilson-Hilferty: the cube root of chi-squared / df is close to normal.
         chi_z = (F.cbrt(chi / (size - 1)) - (1 - 2 / (9 * (size - 1)))) / (2 / (9 * (size - 1))) ** 0.5
-        shift = n * (size * same - 1)
-        ordinary_z = (chi - (size - 1) - shift) / F.sqrt(2 * (size - 1) + 4 * shift)
 
         def order(codes: Column) -> Column:
             pairs = F.zip_with(F.slice(codes, 1, F.size(codes) - 1), F.slice(codes, 2, F.size(codes)),
@@ -95,26 +129,20 @@ def battery(value: Column) -> Column:
             return F.struct(
                 ((chi_z < REJECT_Z) & (F.abs(runs_z) < REJECT_Z)
                  & (F.abs(F.coalesce(serial, F.lit(1.0)) * F.sqrt(n)) < REJECT_Z)).alias("passed"),
-                ordinary_z.alias("z"))
+                (rarity(plain) - n * math.log10(size)).alias("evidence"))
         codes = F.transform(F.split(body, ""), lambda c: (F.instr(F.lit(alphabet), c) - 1).cast("double"))
         return let(codes, order)
 
     plain = F.translate(F.rtrim(value, F.lit("=")), "-_", "+/")
     hexa, base32, base64 = (ENCODINGS[name] for name in ("hex", "base32", "base64"))
-    return F.when(F.rlike(value, F.lit(hexa[0])), tests(F.lower(plain), *hexa[1:])) \
-        .when(F.rlike(value, F.lit(base32[0])), tests(F.lower(plain), *base32[1:])) \
-        .otherwise(tests(plain, *base64[1:]))
-
-
-def lower_tail(z: Column) -> Column:
-    """Minus log10 of the chance that a normal variable is below ``z``."""
-    x = F.greatest(-z, F.lit(0.0))
-    tail = x * x / 2 + F.log((x + F.sqrt(x * x + 2.546)) / 2) + 0.919
-    return F.greatest(tail / 2.302585, F.lit(0.0))
+    return F.when(F.rlike(value, F.lit(hexa[0])), tests(F.lower(plain), hexa[1])) \
+        .when(F.rlike(value, F.lit(base32[0])), tests(F.lower(plain), base32[1])) \
+        .otherwise(tests(plain, base64[1]))
 
 
 def discovery_cutoff(strings: DataFrame, rate: float = FALSE_DISCOVERIES) -> float:
-    """The evidence (minus log10 p) from which strings count as random.
+    """The evidence from which strings count as random. An ordinary string has
+    evidence of ``e`` or more with a chance of at most 10 ** -e, its p-value.
 
     Benjamini-Hochberg over a histogram of evidence in steps of 0.1, at most
     some thousand rows for any number of strings; infinite if none qualifies.
@@ -145,7 +173,7 @@ def find_secrets(docs: DataFrame, rate: float = FALSE_DISCOVERIES) -> DataFrame:
         return let(battery(s["value"]), lambda t: F.struct(
             s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"),
             F.coalesce(t["passed"], F.lit(False)).alias("passed"),
-            F.coalesce(lower_tail(t["z"]), F.lit(0.0)).alias("evidence")))
+            F.greatest(t["evidence"], F.lit(0.0)).alias("evidence")))
 
     scanned = materialize(docs.select(
         "doc_id", F.sort_array(F.transform(known_spans(text), place)).alias("known"),

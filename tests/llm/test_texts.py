@@ -140,6 +140,24 @@ def test_secrets(spark):
     assert clean[4].text == "see [secret] here" and clean[4].n_chars == 17 and clean[5].text == texts[5]
 
 
+def test_short_random_keys_are_found_among_ordinary_strings(spark):
+    # Made-up keys and identifiers, for this test only.
+    rng = random.Random(8)
+    parts = ("customer order total address delivery window report archive monthly version language process "
+             "Verarbeitung Gesellschaft Wirtschaft développement environnement").replace("é", "e").split()
+    styles = ("_".join, "-".join, "/".join, "".join, lambda w: "".join(map(str.title, w)), lambda w: "_".join(w).upper(),
+              lambda w: "".join(w).upper(), lambda w: f"{'-'.join(w)}-20240{rng.randint(101, 930)}",
+              lambda w: str(rng.randint(10 ** 24, 10 ** 25)))
+    ordinary = [rng.choice(styles)(rng.choices(parts, k=4)) for _ in range(6000)]
+    alphabets = ("0123456789ABCDEF", string.ascii_uppercase + "234567", string.ascii_letters + string.digits + "+/")
+    keys = [[f"{''.join(rng.choices(alphabet, k=32))}" for _ in range(20)] for alphabet in alphabets]
+    texts = ordinary + sum(keys, [])
+    rows = by_id(secret_scan.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8)))
+    found = [any(span.kind == 3 for span in rows[i].found) for i in range(len(texts))]
+    assert not any(found[:6000])
+    assert all(sum(found[6000 + k:6020 + k]) >= 19 for k in (0, 20, 40))
+
+
 def test_byte_bpe_round_trip_in_chunks(docs, tokenizers):
     path = f"{tokenizers}/{byte_bpe.RANKS_FILE}"
     coder = byte_bpe.encoding(path)
