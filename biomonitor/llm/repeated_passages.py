@@ -1,12 +1,10 @@
 """Remove passages of 20 words or more that an earlier text already holds.
 
-Every word starts a suffix of its text. Suffixes that agree on their first 20
-words meet in one node of the suffix tree, so a node at that depth with two or
-more leaves is a repeated passage, and all its leaves but the earliest are
-repeats. The tree is never built whole: suffixes are dealt out by their first
-words, and since few words make up much of any text, common beginnings are
-followed further, until the group they lead to fits into memory. Each group
-is one subtree, in which the path down to depth 20 is kept as a hash.
+Every run of 20 words is kept as a hash, and equal hashes mark a repeated
+passage, of which all but the earliest are repeats. Runs are dealt into groups
+by their first words; since few words make up much of any text, common
+beginnings are followed further, until the group they lead to should fit into
+memory. Each group is sorted by hash, so that equal runs are neighbours.
 """
 
 from __future__ import annotations
@@ -63,9 +61,9 @@ ARROW_SUFFIXES = pa.schema([
 REPEATS = pa.schema([("doc_id", pa.int64()), ("starts", pa.list_(pa.int32()))])
 
 
-def subtree(table: pa.Table) -> pa.Table:
-    """Repeats of one group: per document, the starts of its suffixes that an
-    earlier suffix agrees with down to depth 20. Rows without paths hold
+def group_repeats(table: pa.Table) -> pa.Table:
+    """Repeats of one group: per document, the starts of its suffixes whose
+    first 20 words an earlier suffix has too. Rows without paths hold
     repeats found before."""
     flat = lambda name: table[name].combine_chunks().flatten().to_numpy()
     docs, starts = np.repeat(flat("docs"), flat("counts")), flat("starts")
@@ -122,7 +120,7 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist(rows, ARROW_SUFFIXES)
 
     return (docs.mapInArrow(deal, SUFFIXES).repartition(int(groups), "group_id")
-            .groupBy("group_id").applyInArrow(subtree, "doc_id long, starts array<int>"))
+            .groupBy("group_id").applyInArrow(group_repeats, "doc_id long, starts array<int>"))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
