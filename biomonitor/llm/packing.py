@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import math
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from biomonitor.llm.byte_level import WordEncoder
 from biomonitor.llm.common import read_table, slices
 from biomonitor.session import materialize, ship_package
 
@@ -31,45 +31,12 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 CAPACITY = 2048
 END_ID = 0
 SLICE_BYTES = 2 << 20
-MAX_KNOWN_WORDS = 300_000
-# A single space between other characters always starts a new pre-token, so
-# the words on both sides are encoded apart.
-WORD_BREAK = re.compile(r"(?<=\S) (?=\S)")
-LOOSE_SPACE = re.compile(r" \s|\s |^ | \Z")
 # Triples that are tried per longest length.
 PARTNERS = 4
 # Steps of the least-squares fit; more change the packing by a few sequences.
 FIT_STEPS = 200
 
 
-class SpacedWordEncoder:
-    """Ids of texts by a byte-level BPE tokenizer; ids of words are kept."""
-
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        coded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(c.ids, "<u4").tobytes() for c in coded]
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        texts = [text or "" for text in texts]
-        split = [WORD_BREAK.split(text) if LOOSE_SPACE.search(text) else text.split(" ") for text in texts]
-        openings = self._ids([words[0] for words in split])
-        if len(self.known) > MAX_KNOWN_WORDS:
-            self.known.clear()
-        new = list({word for words in split for word in words[1:]}.difference(self.known))
-        for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
-            self.known.update(zip(part, self._ids([" " + word for word in part])))
-        return [opening + b"".join(map(self.known.__getitem__, words[1:]))
-                for opening, words in zip(openings, split)]
-
-
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
     """Token ids of every document with ``end_id`` behind them, cut to pieces
     of at most ``capacity`` ids.
@@ -84,10 +51,10 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = SpacedWordEncoder(tokenizer_path)
+        encoder = WordEncoder(tokenizer_path)
         for batch in slices(batches, "text", SLICE_BYTES):
             rows, pieces, starts, lengths, parts = [], [], [], [], []
-            for row, ids in enumerate(encoder.encode(batch["text"].to_pylist())):
+            for row, ids in enumerate(map(encoder.encode, batch["text"].to_pylist())):
                 ids += end
                 size = len(ids) // 4
                 first = size % capacity or capacity
