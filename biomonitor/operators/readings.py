@@ -111,7 +111,10 @@ def weighted_readings(lab_readings: DataFrame, lab_weights: DataFrame,
     cols = READING_KEY + (["cycle_label"] if with_cycle else []) + [
         "value", "comment_code", "weight", "weight_variable"]
     lab = lab.select(*cols)
-    power = stats.largest_power(lab_weights, "weight")
+    weights = lab_weights.select("weight")
+    if metal_panel is not None:
+        weights = weights.union(metal_panel.select(METAL_WEIGHT))
+    power = stats.largest_power(weights, "weight")
     if metal_panel is None:
         return lab.withMetadata("weight", {"power": power})
     metal = metal_readings(metal_panel).withColumns(
@@ -123,7 +126,6 @@ def weighted_readings(lab_readings: DataFrame, lab_weights: DataFrame,
         if lab_codebook is not None:
             metal = metal.join(codebook_cycles(lab_codebook), "data_file_name", "left").withColumn(
                 "cycle_label", F.coalesce("listed_cycle", "cycle_label"))
-    power = max(power, stats.largest_power(metal_panel, METAL_WEIGHT))
     return lab.unionByName(metal.select(*cols)).withMetadata("weight", {"power": power})
 
 

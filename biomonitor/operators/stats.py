@@ -15,10 +15,13 @@ readings whose weight is null, NaN, zero or negative:
   to even to 5 places; null without flagged readings.
 - Only groups with at least one usable reading get statistics.
 
-Weights are first divided by the power of ten of the largest weight and then
-summed as decimals, so sums, and the threshold tests ``cum >= p x total``, do
-not depend on row order or partitioning, and weights of any magnitude count;
-scaling every weight by one factor leaves the results unchanged.
+Weights are summed as whole numbers of a unit that is a power of two, 2^58 times
+smaller than the largest weight's. That takes over their binary digits, so sums
+are exact and do not depend on row order or partitioning, and weights of any
+magnitude count; those over 2^18 times smaller than the largest are rounded to
+the unit. Scaling all weights by one factor rounds each of them a little
+differently; a sum therefore reaches a threshold when it is short of it by no
+more than a trillionth of the total, and ties stay ties.
 
 How it runs at scale. Readings are first summed per (group, value), which
 combines repeated values map-side. A window sorting each whole group would put
@@ -50,10 +53,12 @@ from pyspark.sql import types as T
 
 from biomonitor.session import materialize
 
-# Weight of one reading relative to the largest (below 10), and sums of such.
-WEIGHT_TYPE = T.DecimalType(18, 14)
-SUM_TYPE = T.DecimalType(30, 14)
-SMALLEST_WEIGHT = Decimal("1e-14")
+# Whole-number weight of one reading, and sums of such.
+WEIGHT_BITS = 58
+WEIGHT_TYPE = T.DecimalType(18, 0)
+SUM_TYPE = T.DecimalType(30, 0)
+# Sums that differ by less than this part of the total are equal.
+TIE_PART = 10 ** 12
 PROB_TYPE = T.DecimalType(6, 5)
 
 # Groups with more distinct values than this are split into buckets.
@@ -76,7 +81,7 @@ def _sum(c: Column) -> Column:
 
 
 def weight_power(readings: DataFrame, weight: str = "weight") -> int:
-    """The power of ten of the largest weight.
+    """The power of two of the largest weight.
 
     Cleaned readings carry it with their weight column, taken from the weights
     table; for other tables it is looked up in the readings themselves.
@@ -86,20 +91,26 @@ def weight_power(readings: DataFrame, weight: str = "weight") -> int:
 
 
 def largest_power(table: DataFrame, weight: str) -> int:
+    """The power of two of the largest finite weight in a table."""
     w = F.col(weight)
     top = table.where(~F.isnan(w) & (w > 0) & (w < float("inf"))).agg(F.max(w)).first()[0]
-    return math.floor(math.log10(top)) if top else 0
+    return math.frexp(top)[1] - 1 if top else 0
+
+
+def unit_weight(weight: Column, power: int) -> Column:
+    """A weight in the unit of the sums, as a double. Both factors are powers of
+    two, so no digit changes."""
+    return weight * F.lit(2.0 ** -power) * F.lit(2.0 ** WEIGHT_BITS)
 
 
 def exact_weight(weight: Column, power: int) -> Column:
-    """A positive weight as a decimal multiple of ``10 ** power``, never zero."""
-    scaled = (weight / F.lit(10.0 ** power)).cast(WEIGHT_TYPE)
-    return F.greatest(scaled, F.lit(SMALLEST_WEIGHT).cast(WEIGHT_TYPE))
+    """A positive weight as a whole number of units, never zero."""
+    return F.greatest(unit_weight(weight, power).cast("long"), F.lit(1).cast("long")).cast(WEIGHT_TYPE)
 
 
 def weight_sum(total: Column, power: int) -> Column:
     """A sum of exact weights in the weights' own unit, as a double."""
-    return F.concat(total.cast("string"), F.lit(f"E{power}")).cast("double")
+    return total.cast("double") * F.lit(2.0 ** -WEIGHT_BITS) * F.lit(2.0 ** power)
 
 
 def prob_literal(p: float) -> Column:
@@ -107,6 +118,11 @@ def prob_literal(p: float) -> Column:
     return F.lit(Decimal(repr(float(p)))).cast(PROB_TYPE)
 
 
+def share_of(total: Column, p: Column) -> Column:
+    """The weight that a sum has to reach to make up ``p`` of ``total``."""
+    return total * p - F.floor(total / F.lit(TIE_PART)).cast(SUM_TYPE)
+
+
 def quantile_label(p: float) -> str:
     """``'50%'`` for 0.5, ``'95%'`` for 0.95."""
     return f"{float(p) * 100:g}%"
@@ -264,7 +280,7 @@ def weighted_quantiles(readings: DataFrame, keys: Sequence[str],
                       for p in probs])
     targets = (totals.select(*keys, "total", F.explode(plist).alias("pp"))
                .select(*keys, F.col("pp.p").alias("p"),
-                       (F.col("total") * F.col("pp.pd")).alias("threshold"),
+                       share_of(F.col("total"), F.col("pp.pd")).alias("threshold"),
                        F.lit(0).cast(SUM_TYPE).alias("offset")))
     return _select(rows, totals, keys, targets, bucket_rows, buckets, accuracy, levels)
 
@@ -282,7 +298,7 @@ def values_at(vw: DataFrame, counts: DataFrame, keys: Sequence[str], targets: Da
 def below_lod(totals: DataFrame, p: float) -> Column:
     """Censoring flag of ``Q(p)`` from group totals; null without flags."""
     return F.when(F.col("flagged") > 0,
-                  F.col("nondetect") >= F.col("flagged") * prob_literal(p))
+                  F.col("nondetect") >= share_of(F.col("flagged"), prob_literal(p)))
 
 
 def detection_frequency_col() -> Column:

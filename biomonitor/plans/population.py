@@ -37,7 +37,7 @@ def quantile_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFra
     r = all_readings(Tables(spark, data_dir))
     power = stats.weight_power(r)
     exact = stats.exact_weight(F.col("weight"), power)
-    relative = F.col("weight") / F.lit(10.0 ** power)
+    relative = stats.unit_weight(F.col("weight"), power)
     vw = materialize(r.where(counted() & F.col("value").isNotNull()).groupBy(*FILE_VARIABLE, "value").agg(
         F.sum(exact).cast(stats.SUM_TYPE).alias("uw"), F.sum(relative * relative).alias("squares")), "value_weights")
     totals = materialize(vw.groupBy(*FILE_VARIABLE).agg(
@@ -48,7 +48,7 @@ def quantile_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFra
     total, targets = F.col("total"), []
     for p in stats.MEDIAN_P95:
         error = Z95 * F.sqrt(F.lit(p * (1 - p)) / F.col("effective_n"))
-        targets.append(F.struct(F.lit(f"{p} value").alias("p"), (total * stats.prob_literal(p)).alias("threshold")))
+        targets.append(F.struct(F.lit(f"{p} value").alias("p"), stats.share_of(total, stats.prob_literal(p)).alias("threshold")))
         for bound, at in (("lower", F.lit(p) - error), ("upper", F.lit(p) + error)):
             reach = (F.when(at <= 0, F.lit(0)).when(at >= 1, total)
                      .otherwise((total.cast("double") * at).cast(stats.SUM_TYPE)))
@@ -150,7 +150,7 @@ def exposure_determinants(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("age_years") - AGE_CENTRE).cast("double").alias("age"),
         (F.col("gender") == 2).cast("double").alias("female"))
     used = r.where(counted() & (F.col("value") > 0)).join(people, "seqn").select(
-        "variable_name", (F.col("weight") / F.lit(10.0 ** stats.weight_power(r))).alias("w"),
+        "variable_name", (F.col("weight") * F.lit(2.0 ** -stats.weight_power(r))).alias("w"),
         F.lit(1.0).alias("one"), "year", "age", "female", F.log("value").alias("level"))
     terms = ["one", "year", "age", "female", "level"]
     products = [F.sum(F.col("w") * F.col(a) * F.col(b)) for i, a in enumerate(terms) for b in terms[i:]]

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biomonitor.functions import text
-from biomonitor.operators import catalog, readings, report, stats
+from biomonitor.operators import catalog, censored, readings, report, stats
 from biomonitor.plans.catalog import attached_links
 from biomonitor.session import materialize
 from biomonitor.sources.tables import Tables
@@ -192,3 +192,10 @@ def request_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("participants", F.lit(0)).alias("participants"),
         F.coalesce("flagged_readings", F.lit(0)).alias("flagged_readings"),
         F.coalesce("usable_weight", F.lit(0.0)).alias("usable_weight"))
+
+
+def censored_distribution_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical and high concentrations of every variable of every data file
+    from a lognormal distribution, which also serves where most readings are
+    below the detection limit."""
+    return censored.lognormal_fit(all_readings(Tables(spark, data_dir)), FILE_VARIABLE)

@@ -107,6 +107,18 @@ def test_properties(spark, rows, factor):
         assert stats.summary_statistics(other, ["g"]).collect() == first
 
 
+@pytest.mark.parametrize("weights", [(1, 1, 2), (1, 2, 3), (2, 1, 3)])
+def test_ties_survive_any_scaling(spark, weights):
+    # The first two readings, both below the limit, weigh exactly half.
+    rows = [(f"{factor}", float(v), code, w * factor)
+            for factor in (1.0, 1 / 3, 1 / 7, 1 / 11, 0.1, 1234.5678, 1e-9, 1e12)
+            for v, code, w in zip((1, 2, 3), (1, 1, 0), weights)]
+    for part in (rows[:18], rows[18:21], rows[21:]):
+        out = stats.summary_statistics(spark.createDataFrame(part, SCHEMA), ["g"]).collect()
+        assert {(r.median, r.median_below_lod, r.p95, r.p95_below_lod, r.detection_frequency) for r in out} == {
+            (2.0, True, 3.0, False, 0.5)}
+
+
 def test_quantile_labels():
     assert stats.quantile_label(0.5) == "50%"
     assert stats.quantile_label(0.95) == "95%"
