@@ -7,7 +7,7 @@ import tempfile
 import numpy as np
 
 from biomonitor.functions import cycles
-from biomonitor.sources import transport
+from biomonitor.sources import sinks, transport
 
 
 def _rec(text):
@@ -90,3 +90,18 @@ def test_cycle_of_file_names(spark):
     rows = spark.createDataFrame([(n,) for n in names], "name string")
     got = [r[0] for r in rows.select(cycles.label4(cycles.year_from_file_name("name"))).collect()]
     assert got == ["1999-2000", "1999-2000", "2005-2006", None, None]
+
+
+def test_deliveries_are_read_whole_from_files_written_by_spark(spark):
+    first = _file([SEQN_1 + TWO + ZERO + HALF, SEQN_2 + MISSING + ONE + MINUS_1_5])
+    later = _file([SEQN_1 + MISSING + MISSING + HALF])
+    folder = os.path.join(tempfile.mkdtemp(prefix="xpt-"), "files")
+    sinks.write_files(spark.createDataFrame(
+        [(bytearray(first), "2020-01-01"), (bytearray(later), "2020-02-01"), (bytearray(_file([])), "2020-02-01")],
+        "content binary, loaded_at string"), folder, ["loaded_at"])
+    cells = transport.delivered_cells(spark, folder).collect()
+    found = {(r.seqn, r.variable_name, r.value, r.comment_code, f"{r.loaded_at:%m}") for r in cells}
+    assert found == {(100001, "URXABC", 2.0, 0, "01"), (100002, "URXABC", None, 1, "01"),
+                     (100001, "WTSA2YR", 0.5, None, "01"), (100002, "WTSA2YR", -1.5, None, "01"),
+                     (100001, "URXABC", None, None, "02"), (100001, "WTSA2YR", 0.5, None, "02")}
+    assert len(cells) == 6 and {r.data_file_name for r in cells} == {"UABC_D"}
