@@ -159,22 +159,23 @@ def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Whether the whole sets of each pair are ``similar``, and how many
     frequent shingles only one of the two has (``apart``)."""
-    left, right = (sets.select(F.col("node").alias(side), F.col("shingles").alias(f"{side}_set"),
-                               F.col("frequent").alias(f"{side}_frequent")) for side in "ab")
-    common = F.size(F.array_intersect("a_set", "b_set"))
-    union = F.size("a_set") + F.size("b_set") - common
-    apart = (F.size("a_frequent") + F.size("b_frequent")
-             - 2 * F.size(F.array_intersect("a_frequent", "b_frequent")))
+    kinds = ("rare", "frequent")
+    left, right = (sets.select(F.col("node").alias(side), *(F.col(kind).alias(f"{side}_{kind}") for kind in kinds))
+                   for side in "ab")
+    both = {kind: F.size(F.array_intersect(f"a_{kind}", f"b_{kind}")) for kind in kinds}
+    either = {kind: F.size(f"a_{kind}") + F.size(f"b_{kind}") - both[kind] for kind in kinds}
+    similar = 100 * (both["rare"] + both["frequent"]) >= PERCENT * (either["rare"] + either["frequent"])
     return pairs.join(left, "a").join(right, "b").select(
-        "a", "b", (100 * common >= PERCENT * union).alias("similar"), apart.alias("apart"))
+        "a", "b", similar.alias("similar"), (either["frequent"] - both["frequent"]).alias("apart"))
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that
     links lead to, for ``docs`` with ``doc_id`` and ``text``.
 
-    A null text or one without words has no shingles and no links. Rows without
-    an id are left out; rows that share an id each count. Texts with equal sets
+    A null text or one without words has no shingles and no links. Rows that
+    share an id each count. A row without an id links no others; it belongs to
+    the group of the rows with an equal set, or to none. Texts with equal sets
     are one node from the start, so copies cost no pairs. Rare shingles have
     few texts, whose pairs are all verified. Frequent pairs may have very many:
     there each text is measured against one hub of the key, the text with the
@@ -184,12 +185,12 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     ship_package(spark)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     frequent = frequent_shingles(docs)
     order = np.argsort(frequent)
     table = spark.sparkContext.broadcast((frequent[order], order + 1))
     found = profiles(docs, table)
-    nodes = materialize(found.where("size > 0").groupBy("node").agg(F.min("doc_id").alias("first_id")), "nodes")
+    nodes = materialize(found.where("size > 0 AND doc_id IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("first_id")), "nodes")
     indexed = found.join(nodes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
 
     single = (indexed.select(F.explode("single").alias("key"), "node", "size")
@@ -208,15 +209,16 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         codes = WordCodes()
         for batch in slices(batches, "text"):
             sets = [shingle_set(text, codes) for text in batch["text"].to_pylist()]
-            parts = [s[ranked(s, table.value) > 0] for s in sets]
-            spread = [np.bincount((mix(s) % np.uint64(SPREAD)).astype(np.int64), minlength=SPREAD) for s in parts]
+            often = [ranked(s, table.value) > 0 for s in sets]
+            rare, frequent = ([s[part == kind] for s, part in zip(sets, often)] for kind in (False, True))
+            spread = [np.bincount((mix(s) % np.uint64(SPREAD)).astype(np.int64), minlength=SPREAD) for s in frequent]
             yield pa.RecordBatch.from_arrays(
                 [batch["node"], *(pa.array([a.view(np.int64) for a in arrays], pa.list_(pa.int64()))
-                                  for arrays in (sets, parts)), pa.array(spread, pa.list_(pa.int64()))],
-                ["node", "shingles", "frequent", "spread"])
+                                  for arrays in (rare, frequent)), pa.array(spread, pa.list_(pa.int64()))],
+                ["node", "rare", "frequent", "spread"])
 
     sets = materialize(docs.join(owners, "doc_id").select("node", "text")
-                       .mapInArrow(expand, "node long, shingles array<long>, frequent array<long>, spread array<long>")
+                       .mapInArrow(expand, "node long, rare array<long>, frequent array<long>, spread array<long>")
                        .dropDuplicates(["node"]), "shingle-sets")
     compared = materialize(measured(pairs, sets), "measured-pairs")
     links = compared.where("similar").select("a", "b")
@@ -239,10 +241,11 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     by_class = " + ".join(f"abs(x.spread[{i}] - y.spread[{i}])" for i in range(SPREAD))
     few = " AND ".join(f"{100 + PERCENT} * (x.rare + y.rare + {apart}) <= {100 - PERCENT} * (x.size + y.size)"
                        for apart in ("abs(x.apart - y.apart)", by_class))
-    missing = (outside.alias("x").join(crowded.alias("y"), "key")
-               .where(f"x.component <> y.component AND {few}")
-               .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
-               .distinct().join(pairs, ["a", "b"], "left_anti"))
+    missing = materialize(
+        outside.alias("x").join(crowded.alias("y"), "key")
+        .where(f"x.component <> y.component AND {few}")
+        .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
+        .distinct().join(pairs, ["a", "b"], "left_anti"), "candidates")
     more = materialize(measured(missing, sets).where("similar").select("a", "b"), "similar-pairs")
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more))

@@ -90,6 +90,14 @@ def test_similar_groups_equal_all_pairs(docs, empty):
     assert similar_texts.similar_groups(empty).count() == 0
 
 
+def test_similar_groups_keep_rows_without_an_id(spark):
+    rows = spark.createDataFrame([(7, "one two"), (7, "one two"), (None, "One two"), (None, "three"), (None, None)],
+                                 "doc_id long, text string")
+    found = sorted(map(str, similar_texts.similar_groups(rows).select("doc_id", "component_id", "n_shingles").collect()))
+    assert found == sorted(f"Row(doc_id={i}, component_id={c}, n_shingles={n})"
+                           for i, c, n in [(7, 7, 1), (7, 7, 1), (None, 7, 1), (None, None, 1), (None, None, 0)])
+
+
 def test_repeated_passages_equal_brute_force(docs, empty):
     rows = by_id(repeated_passages.without_repeats(docs))
     seen = set()
