@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,32 +30,39 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 SHARD_BYTES = 32 << 20
 BLOCK_IDS = 1 << 20
-MAX_KNOWN_WORDS = 1_000_000
+SLICE_BYTES = 2 << 20
+MAX_KNOWN_WORDS = 500_000
+PAUSES = (b".", b",")
 LAYOUT = ("shard int, block int, first_id long, last_id long, shard_start long, n_ids long, "
           "keys binary, levels array<int>, bits binary, prints binary, places binary, offsets binary, payload binary")
 
 
-class WordEncoder:
-    """Ids of texts by a tokenizer that drops white space and treats the words
-    between white space apart: every distinct word is encoded once and kept."""
+class WordEncoder(dict):
+    """Ids of texts by a tokenizer that drops white space and case and treats
+    the words between white space apart: word -> ids, for words that recur."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[bytes, bytes] = {}
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        split = [(text or "").encode().split() for text in texts]
-        if len(self.known) > MAX_KNOWN_WORDS:
-            self.known.clear()
-        new = list({word for found in split for word in found}.difference(self.known))
-        for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
-            coded = self.tokenizer.encode_batch_fast([word.decode() for word in part], add_special_tokens=False)
-            self.known.update((word, np.array(c.ids, "<u4").tobytes()) for word, c in zip(part, coded))
-        return [b"".join(map(self.known.__getitem__, found)) for found in split]
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) > MAX_KNOWN_WORDS:
+            self.clear()
+        # Letters and the mark behind them are tokens of their own.
+        if word.isascii() and word[-1:] in PAUSES and word[:-1].isalpha():
+            ids = self[word[:-1]] + self[word[-1:]]
+        elif word.isascii() and word != word.lower():
+            ids = self[word.lower()]
+        else:
+            coded = self.tokenizer.encode(word.decode(), add_special_tokens=False)
+            ids = array("I", coded.ids).tobytes()
+        self[word] = ids
+        return ids
+
+    def encode(self, text: str | None) -> bytes:
+        return b"".join(map(self.__getitem__, (text or "").encode().split()))
 
 
 def _mix(keys: np.ndarray, seed: int) -> np.ndarray:
@@ -135,8 +143,8 @@ def write_store(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int =
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = WordEncoder(tokenizer_path)
         shard, number, start, held, docs, ids = TaskContext.get().partitionId(), 0, 0, 0, [], []
-        for batch in slices(batches, "text"):
-            for doc, raw in zip(batch["doc_id"].to_pylist(), coder.encode(batch["text"].to_pylist())):
+        for batch in slices(batches, "text", SLICE_BYTES):
+            for doc, raw in zip(batch["doc_id"].to_pylist(), map(coder.encode, batch["text"].to_pylist())):
                 docs.append(doc)
                 ids.append(raw + end)
                 held += len(raw) // 4 + 1
