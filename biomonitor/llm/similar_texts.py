@@ -42,6 +42,11 @@ def shingle_set(text: str | None, codes: WordCodes) -> np.ndarray:
     return np.unique(window_hashes(codes.codes(words), min(SHINGLE, len(words))))
 
 
+def node_names(sets: list[np.ndarray]) -> np.ndarray:
+    """A hash of each set."""
+    return np.array([int(mix(s * MULTIPLIER).sum()) for s in sets], np.uint64).view(np.int64)
+
+
 def frequent_shingles(docs: DataFrame) -> np.ndarray:
     """Hashes of frequent shingles, most frequent last.
 
@@ -129,10 +134,9 @@ def profiles(docs: DataFrame, table: Broadcast) -> DataFrame:
             sets = [shingle_set(text, codes) for text in batch["text"].to_pylist()]
             ranks = [ranked(shingles, table.value) for shingles in sets]
             keys = [prefix_keys(shingles, rank) for shingles, rank in zip(sets, ranks)]
-            nodes = np.array([int(mix(s * MULTIPLIER).sum()) for s in sets], np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([int((rank == 0).sum()) for rank in ranks], pa.int64()), pa.array(nodes),
+                 pa.array([int((rank == 0).sum()) for rank in ranks], pa.int64()), pa.array(node_names(sets)),
                  as_lists([k[0] for k in keys]), as_lists([k[1] for k in keys])],
                 ["doc_id", "size", "rare", "node", "single", "paired"])
 
@@ -209,6 +213,9 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         codes = WordCodes()
         for batch in slices(batches, "text"):
             sets = [shingle_set(text, codes) for text in batch["text"].to_pylist()]
+            # Other texts may share the id of the one that is looked for.
+            asked = node_names(sets) == batch["node"].to_numpy()
+            batch, sets = batch.filter(pa.array(asked)), [s for s, wanted in zip(sets, asked) if wanted]
             often = [ranked(s, table.value) > 0 for s in sets]
             rare, frequent = ([s[part == kind] for s, part in zip(sets, often)] for kind in (False, True))
             spread = [np.bincount((mix(s) % np.uint64(SPREAD)).astype(np.int64), minlength=SPREAD) for s in frequent]
@@ -217,9 +224,10 @@ def similar_groups(docs: DataFrame) -> DataFrame:
                                   for arrays in (rare, frequent)), pa.array(spread, pa.list_(pa.int64()))],
                 ["node", "rare", "frequent", "spread"])
 
-    sets = materialize(docs.join(owners, "doc_id").select("node", "text")
-                       .mapInArrow(expand, "node long, rare array<long>, frequent array<long>, spread array<long>")
-                       .dropDuplicates(["node"]), "shingle-sets")
+    # Equal rows are told apart where the join has brought them together.
+    sets = materialize(docs.join(owners, "doc_id").dropDuplicates(["doc_id", "node", "text"]).select("node", "text")
+                       .mapInArrow(expand, "node long, rare array<long>, frequent array<long>, spread array<long>"),
+                       "shingle-sets")
     compared = materialize(measured(pairs, sets), "measured-pairs")
     links = compared.where("similar").select("a", "b")
     groups = connected_components(links)
