@@ -112,7 +112,7 @@ def weight_sum(total: Column, power: int) -> Column:
     """A sum of exact weights in the weights' own unit, as a double of 15 digits;
     more would show what binary fractions add to decimal weights."""
     exact = total.cast("double") * F.lit(2.0 ** -WEIGHT_BITS) * F.lit(2.0 ** power)
-    return F.format_string("%.14e", exact).cast("double")
+    return F.when(exact.isNotNull(), F.format_string("%.14e", exact).try_cast("double"))
 
 
 def prob_literal(p: float) -> Column:
