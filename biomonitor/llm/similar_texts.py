@@ -17,7 +17,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biomonitor.llm.common import read_table, slices
@@ -32,6 +32,7 @@ MAX_FREQUENT = 1 << 19      # frequent shingles told apart from the rest: 4 MB
 COUNTED_AT_ONCE = 8_000_000
 BAND = 1.3                  # similar sets lie in the same or the next size band
 SPREAD = 32                 # classes that a set's frequent shingles are counted in
+RARE_SPREAD = 128           # the same for its rare shingles
 
 
 def shingle_set(text: str | None, codes: WordCodes) -> np.ndarray:
@@ -122,10 +123,16 @@ def ranked(shingles: np.ndarray, table: tuple[np.ndarray, np.ndarray]) -> np.nda
     return np.where(known[at] == shingles, ranks[at], 0)
 
 
+def by_class(shingles: np.ndarray, classes: int) -> np.ndarray:
+    """How many of the shingles fall into each class."""
+    return np.bincount((mix(shingles) % np.uint64(classes)).astype(np.int64), minlength=classes)
+
+
 def profiles(docs: DataFrame, table: Broadcast) -> DataFrame:
     """``doc_id``, ``size`` of its set, how many of it are ``rare``, ``node`` (a
-    hash of the set, shared by texts with equal sets), and its ``single`` and
-    ``paired`` index keys."""
+    hash of the set, shared by texts with equal sets), its ``single`` and
+    ``paired`` index keys, and the rare and frequent shingles counted by class
+    (``rare_spread``, ``spread``)."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = WordCodes()
@@ -137,11 +144,14 @@ def profiles(docs: DataFrame, table: Broadcast) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([int((rank == 0).sum()) for rank in ranks], pa.int64()), pa.array(node_names(sets)),
-                 as_lists([k[0] for k in keys]), as_lists([k[1] for k in keys])],
-                ["doc_id", "size", "rare", "node", "single", "paired"])
+                 as_lists([k[0] for k in keys]), as_lists([k[1] for k in keys]),
+                 *(pa.array([by_class(s[(rank == 0) == rare], classes) for s, rank in zip(sets, ranks)],
+                            pa.list_(pa.int32())) for rare, classes in ((True, RARE_SPREAD), (False, SPREAD)))],
+                ["doc_id", "size", "rare", "node", "single", "paired", "rare_spread", "spread"])
 
     return materialize(docs.mapInArrow(
-        profile, "doc_id long, size long, rare long, node long, single array<long>, paired array<long>"), "profiles")
+        profile, "doc_id long, size long, rare long, node long, single array<long>, paired array<long>, "
+                 "rare_spread array<int>, spread array<int>"), "profiles")
 
 
 def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,6 +170,22 @@ def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
+def screened(pairs: DataFrame, counts: DataFrame) -> DataFrame:
+    """Whether the counts by class leave it ``possible`` that the sets of a pair
+    are similar, and the ``least`` and ``most`` frequent shingles that only one
+    of the two can have."""
+    def differing(kind: str) -> Column:
+        steps = F.zip_with(f"x.{kind}", f"y.{kind}", lambda x, y: F.abs(x - y))
+        return F.aggregate(steps, F.lit(0), lambda total, step: total + step)
+
+    frequent = differing("spread")
+    sizes = F.col("x.size") + F.col("y.size")
+    return pairs.join(counts.alias("x"), F.col("a") == F.col("x.node")).join(
+        counts.alias("y"), F.col("b") == F.col("y.node")).select(
+            "a", "b", ((100 + PERCENT) * (differing("rare_spread") + frequent) <= (100 - PERCENT) * sizes).alias("possible"),
+            frequent.cast("long").alias("least"), (sizes - F.col("x.rare") - F.col("y.rare")).alias("most"))
+
+
 def measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Whether the whole sets of each pair are ``similar``, and how many
     frequent shingles only one of the two has (``apart``)."""
@@ -170,7 +196,7 @@ def measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     either = {kind: F.size(f"a_{kind}") + F.size(f"b_{kind}") - both[kind] for kind in kinds}
     similar = 100 * (both["rare"] + both["frequent"]) >= PERCENT * (either["rare"] + either["frequent"])
     return pairs.join(left, "a").join(right, "b").select(
-        "a", "b", similar.alias("similar"), (either["frequent"] - both["frequent"]).alias("apart"))
+        "a", "b", similar.alias("similar"), (either["frequent"] - both["frequent"]).cast("long").alias("apart"))
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -186,6 +212,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     fewest rare shingles. Only where that leaves several components, the texts
     outside a key's largest component are compared with the rest, and most such
     pairs are ruled out by their distances from the hub and their shingle counts.
+    Whole sets are only fetched for pairs that the counts don't rule out.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -206,8 +233,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     stars = starred.where("node <> hub").select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b"))
     pairs = materialize(single.unionByName(stars).distinct(), "candidates")
 
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).unionByName(paired.select("node")).distinct()
-    owners = nodes.join(involved, "node", "left_semi").select(F.col("first_id").alias("doc_id"), "node")
+    counts = materialize(indexed.select("node", "size", "rare", "rare_spread", "spread").dropDuplicates(["node"]), "counts")
+    checked = materialize(screened(pairs, counts), "screened-pairs")
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = WordCodes()
@@ -218,17 +245,21 @@ def similar_groups(docs: DataFrame) -> DataFrame:
             batch, sets = batch.filter(pa.array(asked)), [s for s, wanted in zip(sets, asked) if wanted]
             often = [ranked(s, table.value) > 0 for s in sets]
             rare, frequent = ([s[part == kind] for s, part in zip(sets, often)] for kind in (False, True))
-            spread = [np.bincount((mix(s) % np.uint64(SPREAD)).astype(np.int64), minlength=SPREAD) for s in frequent]
             yield pa.RecordBatch.from_arrays(
                 [batch["node"], *(pa.array([a.view(np.int64) for a in arrays], pa.list_(pa.int64()))
-                                  for arrays in (rare, frequent)), pa.array(spread, pa.list_(pa.int64()))],
-                ["node", "rare", "frequent", "spread"])
-
-    # Equal rows are told apart where the join has brought them together.
-    sets = materialize(docs.join(owners, "doc_id").dropDuplicates(["doc_id", "node", "text"]).select("node", "text")
-                       .mapInArrow(expand, "node long, rare array<long>, frequent array<long>, spread array<long>"),
-                       "shingle-sets")
-    compared = materialize(measured(pairs, sets), "measured-pairs")
+                                  for arrays in (rare, frequent))], ["node", "rare", "frequent"])
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        owners = nodes.join(involved, "node", "left_semi").select(F.col("first_id").alias("doc_id"), "node")
+        # Equal rows are told apart where the join has brought them together.
+        sets = materialize(docs.join(owners, "doc_id").dropDuplicates(["doc_id", "node", "text"]).select("node", "text")
+                           .mapInArrow(expand, "node long, rare array<long>, frequent array<long>"), "shingle-sets")
+        return materialize(measured(pairs, sets), "measured-pairs")
+
+    compared = verified(checked.where("possible").select("a", "b")).select(
+        "a", "b", "similar", F.col("apart").alias("least"), F.col("apart").alias("most")).unionByName(
+            checked.where("NOT possible").select("a", "b", F.lit(False).alias("similar"), "least", "most"))
     links = compared.where("similar").select("a", "b")
     groups = connected_components(links)
 
@@ -236,27 +267,26 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         starred.join(groups, "node", "left").withColumns({"a": F.least("hub", "node"), "b": F.greatest("hub", "node")})
         .join(compared, ["a", "b"], "left").select(
             "key", "node", "size", "rare", F.coalesce("component", "node").alias("component"),
-            F.coalesce("apart", F.lit(0)).alias("apart")), "placed-keys")
+            *(F.coalesce(bound, F.lit(0)).alias(bound) for bound in ("least", "most"))), "placed-keys")
     parts = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
     split = (parts.groupBy("key").agg(F.max_by("component", "n").alias("main"), F.count("*").alias("parts"))
              .where("parts > 1").select("key", "main"))
-    crowded = materialize(placed.join(split, "key").join(sets.select("node", "spread"), "node"), "crowded-keys")
+    crowded = materialize(placed.join(split, "key").join(counts.select("node", "spread"), "node"), "crowded-keys")
     outside = crowded.where("component <> main")
     # Two texts that share a rare shingle are compared already. All others
     # differ in all their rare shingles, and in as many frequent ones at least
     # as their distances from the hub do, and as their counts by class do.
     # Similar sets differ in few.
-    by_class = " + ".join(f"abs(x.spread[{i}] - y.spread[{i}])" for i in range(SPREAD))
+    in_classes = " + ".join(f"abs(x.spread[{i}] - y.spread[{i}])" for i in range(SPREAD))
     few = " AND ".join(f"{100 + PERCENT} * (x.rare + y.rare + {apart}) <= {100 - PERCENT} * (x.size + y.size)"
-                       for apart in ("abs(x.apart - y.apart)", by_class))
+                       for apart in ("greatest(x.least - y.most, y.least - x.most, 0)", in_classes))
     missing = materialize(
         outside.alias("x").join(crowded.alias("y"), "key")
         .where(f"x.component <> y.component AND {few}")
         .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
         .distinct().join(pairs, ["a", "b"], "left_anti"), "candidates")
-    more = materialize(measured(missing, sets).where("similar").select("a", "b"), "similar-pairs")
-    if not more.isEmpty():
-        groups = connected_components(links.unionByName(more))
+    if not missing.isEmpty():
+        groups = connected_components(links.unionByName(verified(missing).where("similar").select("a", "b")))
 
     placed_nodes = nodes.join(groups, "node", "left").select(
         "node", "first_id", F.coalesce("component", "node").alias("component"))
