@@ -14,55 +14,107 @@ from __future__ import annotations
 
 import os
 import zlib
-from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from biomonitor.llm.common import read_table, slices, text_bytes
-from biomonitor.session import run_folder, ship_package
+from biomonitor.session import materialize, run_folder, ship_package
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 SHARD_BYTES = 32 << 20
 BLOCK_IDS = 1 << 20
 SLICE_BYTES = 2 << 20
-MAX_KNOWN_WORDS = 500_000
+KNOWN_BYTES = 128 << 20     # words kept with their ids by each task
+ENTRY_BYTES = 150           # what Python needs for a word besides its bytes
+WORDS_AT_ONCE = 1000
+WORD_END = "</w>"           # ends the last token of each word in the vocabulary
+LAST_LATIN = "\u024f"
+BATCH_BYTES = 16 << 20
 PAUSES = (b".", b",")
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 LAYOUT = ("shard int, block int, first_id long, last_id long, shard_start long, n_ids long, "
           "keys binary, levels array<int>, bits binary, prints binary, places binary, offsets binary, payload binary")
 
 
-class WordEncoder(dict):
+def is_plain(word: str) -> bool:
+    """Whether a lower-case word is one run of Latin letters, which the
+    tokenizer neither changes nor splits before merging."""
+    return word.isalpha() and (word.isascii() or max(word) <= LAST_LATIN)
+
+
+class WordEncoder:
     """Ids of texts by a tokenizer that drops white space and case and treats
-    the words between white space apart: word -> ids, for words that recur."""
+    the words between white space apart. Words that recur are coded once, and
+    new ones many at a time."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) > MAX_KNOWN_WORDS:
-            self.clear()
+        from tokenizers import Tokenizer, pre_tokenizers
+        self.whole, self.plain = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        self.whole.encode_special_tokens = self.plain.encode_special_tokens = True
+        self.plain.normalizer = None
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        self.closing = np.zeros(self.plain.get_vocab_size(), bool)
+        self.closing[[i for token, i in self.plain.get_vocab().items() if token.endswith(WORD_END)]] = True
+        self.known: dict[bytes, bytes] = {}
+        self.held = 0
+
+    def _learn(self, plain: list[bytes], others: Iterable[bytes]) -> None:
+        """Code words: plain ones in runs, where a closing token ends each."""
+        for word in others:
+            ids = self.whole.encode(word.decode(), add_special_tokens=False).ids
+            self.known[word] = np.array(ids, "<u4").tobytes()
+        for start in range(0, len(plain), WORDS_AT_ONCE):
+            run = plain[start:start + WORDS_AT_ONCE]
+            coded = self.plain.encode_batch_fast([b" ".join(run).decode()], add_special_tokens=False)[0]
+            ids = np.array(coded.ids, "<u4")
+            raw, begin = ids.tobytes(), 0
+            for word, end in zip(run, (4 * np.flatnonzero(self.closing[ids]) + 4).tolist(), strict=True):
+                self.known[word] = raw[begin:end]
+                begin = end
+
+    def encode(self, texts: pa.StringArray) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        if self.held > KNOWN_BYTES:
+            self.known.clear()
+            self.held = 0
+        split = pa.compute.ascii_split_whitespace(texts.fill_null(""))
+        words = split.values.dictionary_encode()
+        distinct = words.dictionary.cast(pa.binary()).to_pylist()
+        new = set(distinct).difference(self.known)
         # Letters and the mark behind them are tokens of their own.
-        if word.isascii() and word[-1:] in PAUSES and word[:-1].isalpha():
-            ids = self[word[:-1]] + self[word[-1:]]
-        elif word.isascii() and word != word.lower():
-            ids = self[word.lower()]
-        else:
-            coded = self.tokenizer.encode(word.decode(), add_special_tokens=False)
-            ids = array("I", coded.ids).tobytes()
-        self[word] = ids
-        return ids
-
-    def encode(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, (text or "").encode().split()))
+        parts, plain, others = {}, set(), set()
+        for word in new:
+            text, mark = word.decode(), b""
+            if word[-1:] in PAUSES and text[:-1].isalpha():
+                text, mark = text[:-1], word[-1:]
+                others.add(mark)
+            lower = text.lower()
+            if is_plain(lower):
+                stem = lower.encode()
+                plain.add(stem)
+            else:
+                stem = text.encode()
+                others.add(stem)
+            if stem != word:
+                parts[word] = stem, mark
+        self._learn(list(plain.difference(self.known)), others.difference(self.known))
+        for word, (stem, mark) in parts.items():
+            self.known[word] = self.known[stem] + (self.known[mark] if mark else b"")
+        self.held += sum(len(word) + len(self.known[word]) + ENTRY_BYTES for word in new.union(plain, others))
+        ids = pa.array([self.known[word] for word in distinct], pa.large_binary()).take(words.indices)
+        _, ends, raw = ids.buffers()
+        bounds = np.frombuffer(ends, np.int64)[split.offsets.to_numpy()].tolist() if len(ids) else [0] * (len(texts) + 1)
+        return [raw[begin:end].to_pybytes() if end > begin else b"" for begin, end in zip(bounds, bounds[1:])]
 
 
 def _mix(keys: np.ndarray, seed: int) -> np.ndarray:
@@ -107,15 +159,16 @@ def _fingerprints(keys: np.ndarray) -> np.ndarray:
     return (_mix(keys, 1 << 20) >> np.uint64(32)).astype("<u4")
 
 
-def _block(shard: int, number: int, start: int, docs: list[int], ids: list[bytes]) -> dict:
-    keys = np.array(docs, "<i8")
+def _block(shard: int, number: int, start: int, docs: list[int | None], ids: list[bytes]) -> dict:
+    """Documents without an id come first; the index holds the others."""
+    keys = np.array([doc for doc in docs if doc is not None], "<i8")
     distinct, first = np.unique(keys, return_index=True)
     levels, bits = build_index(distinct)
     slots = find_slots(distinct, levels, bits)
     prints, places = np.zeros(len(distinct), "<u4"), np.zeros(len(distinct), "<u4")
-    prints[slots], places[slots] = _fingerprints(distinct), first
+    prints[slots], places[slots] = _fingerprints(distinct), first + len(docs) - len(keys)
     offsets = np.cumsum([0, *(len(raw) // 4 for raw in ids)]).astype("<i8")
-    return {"shard": shard, "block": number, "first_id": docs[0], "last_id": docs[-1], "shard_start": start,
+    return {"shard": shard, "block": number, "first_id": int(keys[0]) if len(keys) else None, "last_id": docs[-1], "shard_start": start,
             "n_ids": int(offsets[-1]), "keys": keys.tobytes(), "levels": levels,
             "bits": np.packbits(bits).tobytes(), "prints": prints.tobytes(), "places": places.tobytes(),
             "offsets": offsets.tobytes(), "payload": b"".join(ids)}
@@ -133,8 +186,9 @@ def write_store(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int =
     """Encode ``text`` of every document, append ``end_id`` and write the ids.
 
     A null text counts as empty. Rows with equal ids are stored one after
-    another and keyed access finds the first; rows without an id cannot be
-    addressed and are left out.
+    another and keyed access finds the first. Rows without an id are stored
+    before all others, in the order of a hash of their texts; they are listed,
+    but cannot be asked for.
     """
     ship_package(docs.sparkSession)
     shards = 1 + text_bytes(docs) // shard_bytes
@@ -144,7 +198,7 @@ def write_store(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int =
         coder = WordEncoder(tokenizer_path)
         shard, number, start, held, docs, ids = TaskContext.get().partitionId(), 0, 0, 0, [], []
         for batch in slices(batches, "text", SLICE_BYTES):
-            for doc, raw in zip(batch["doc_id"].to_pylist(), map(coder.encode, batch["text"].to_pylist())):
+            for doc, raw in zip(batch["doc_id"].to_pylist(), coder.encode(batch["text"])):
                 docs.append(doc)
                 ids.append(raw + end)
                 held += len(raw) // 4 + 1
@@ -154,8 +208,9 @@ def write_store(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int =
         if docs:
             yield pa.RecordBatch.from_pylist([_block(shard, number, start, docs, ids)], ARROW_LAYOUT)
 
-    (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
-     .repartitionByRange(int(shards), "doc_id").sortWithinPartitions("doc_id")
+    (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+     .withColumn("among", F.when(F.col("doc_id").isNull(), F.xxhash64("text")))
+     .repartitionByRange(int(shards), "doc_id", "among").sortWithinPartitions("doc_id", "among").drop("among")
      .mapInArrow(pack, LAYOUT).write.parquet(folder))
 
 
@@ -211,14 +266,24 @@ def list_documents(spark: SparkSession, folder: str) -> DataFrame:
                     raise ValueError("a stored document is missing from its block's index")
                 places = places + np.arange(len(keys)) - np.searchsorted(keys, keys)
                 offsets, payload = np.frombuffer(block["offsets"], "<i8"), memoryview(block["payload"])
+                unnamed = len(offsets) - 1 - len(keys)
+                places = np.concatenate([np.arange(unnamed), places])
                 crc = [zlib.crc32(payload[4 * a:4 * b]) for a, b in zip(offsets[places], offsets[places + 1])]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(keys), block["shard"], np.int32)), pa.array(keys),
+                    [pa.array(np.full(len(places), block["shard"], np.int32)),
+                     pa.array([None] * unnamed + keys.tolist(), pa.int64()),
                      pa.array(block["shard_start"] + offsets[places]),
                      pa.array(offsets[places + 1] - offsets[places]), pa.array(crc, pa.int64())],
                     ["shard", "doc_id", "at", "n_tokens", "ids_crc32"])
 
-    stored = blocks.drop("n_ids").mapInArrow(measure, "shard int, doc_id long, at long, n_tokens long, ids_crc32 long")
+    # A partition's blocks would else reach Python in one batch.
+    usual = spark.conf.get(BATCH_LIMIT)
+    spark.conf.set(BATCH_LIMIT, str(BATCH_BYTES))
+    try:
+        stored = materialize(blocks.drop("n_ids").mapInArrow(
+            measure, "shard int, doc_id long, at long, n_tokens long, ids_crc32 long"), "stored-documents")
+    finally:
+        spark.conf.set(BATCH_LIMIT, usual)
     return stored.join(starts, "shard").select(
         "doc_id", (F.col("start") + F.col("at")).alias("start"), "n_tokens", "ids_crc32")
 

@@ -189,6 +189,22 @@ def test_token_store_gives_back_what_the_tokenizer_made(spark, docs, tokenizers,
     assert sorted(by_id(token_store.get_documents(spark, folder, [3, 40, 99999]))) == [3, 40]
 
 
+def test_token_store_keeps_rows_without_an_id_and_repeated_rows(spark, tokenizers, tmp_path):
+    from tokenizers import Tokenizer
+    path, folder = f"{tokenizers}/{token_store.TOKENIZER_FILE}", str(tmp_path / "store")
+    rows = [(None, "No id."), (None, None), (7, "twice, TWICE"), (7, "twice, TWICE"),
+            (8, "a\x01b \x01 c\x01, 12.5, don't. İstanbul, ...,")]
+    token_store.write_store(spark.createDataFrame(rows, "doc_id long, text string"), path, folder)
+    listed = token_store.list_documents(spark, folder).orderBy("start").collect()
+    crc = lambda text: zlib.crc32(np.array(
+        Tokenizer.from_file(path).encode(text or "", add_special_tokens=False).ids + [1], "<u4").tobytes())
+    assert Counter((row.doc_id, row.ids_crc32) for row in listed) == Counter((i, crc(text)) for i, text in rows)
+    assert [row.doc_id for row in listed] == [None, None, 7, 7, 8]
+    assert [row.doc_id for row in token_store.get_documents(spark, folder, [7, 9]).collect()] == [7]
+    token_store.write_store(spark.createDataFrame([], "doc_id long, text string"), path, f"{folder}-empty")
+    assert token_store.list_documents(spark, f"{folder}-empty").count() == 0
+
+
 def test_vector_search_equals_full_scan(spark):
     rng = np.random.default_rng(2)
     vectors = rng.integers(-9, 9, (300, 6)).astype(float)
