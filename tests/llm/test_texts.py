@@ -219,6 +219,23 @@ def test_vector_search_equals_full_scan(spark):
         assert found == [(k + 1, i, int(scores[i])) for k, i in enumerate(order)]
 
 
+@pytest.mark.parametrize("scale", [1, 1 << 16])
+def test_vector_search_scores_groups_of_vectors_at_once(scale):
+    rng = np.random.default_rng(3)
+    vectors = scale * (rng.integers(-9, 9, (9000, 5)) + 40 * rng.integers(0, 3, (9000, 1))).astype(float)
+    vectors[2000:5000] = vectors[7]
+    ids = rng.permutation(9000)
+    query, found, score = vector_search.best(vectors[::30], ids[::30], vectors, ids, ids,
+                                             vector_search.choose_pivots(vectors[:500]), 20)
+    assert len(query) == 300 * 20
+    for i in range(300):
+        scores = vectors @ vectors[30 * i]
+        scores[30 * i] = -np.inf
+        order = np.lexsort((ids, -scores))[:20]
+        assert found[query == i].tolist() == order.tolist()
+        assert score[query == i].tolist() == scores[order].tolist()
+
+
 def test_language_model(docs, empty):
     rows = by_id(language_model.score(docs))
     tokens = {i: (text or "").encode().lower().split() + [None] for i, text in enumerate(TEXTS)}
