@@ -99,10 +99,10 @@ def copies_audit(lab_readings: DataFrame) -> DataFrame:
     Rows equal in reading key and ``loaded_at`` are copies, so each distinct
     row is one delivery of its key: the latest delivery is kept and every
     earlier one is superseded. Counting deliveries per key therefore needs no
-    window, and the shuffles carry only the key and delivery time, with
-    copies combined map-side before the first one.
+    window, and one shuffle, of the key and delivery time only.
     """
-    per_delivery = lab_readings.groupBy(*readings.READING_KEY, "loaded_at").agg(
+    per_delivery = lab_readings.select(*readings.READING_KEY, "loaded_at").repartition(
+        *readings.SHUFFLE_KEY).groupBy(*readings.READING_KEY, "loaded_at").agg(
         F.count("*").alias("n"))
     per_key = per_delivery.groupBy(*readings.READING_KEY).agg(
         F.sum("n").alias("rows"), F.count("*").alias("deliveries"))
