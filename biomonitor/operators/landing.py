@@ -16,6 +16,9 @@ from pyspark.sql import types as T
 from biomonitor.operators import readings
 from biomonitor.session import finished_or_new
 
+# Rows of a data file that one task merges, about.
+SLICE_ROWS = 2_000_000
+
 MEASUREMENT_COLUMNS = ["seqn", "data_file_name", "variable_name", "start_year", "value",
                        "nondetect", "weight", "loaded_at"]
 
@@ -27,14 +30,17 @@ MEASUREMENT_SCHEMA = T.StructType([
 ])
 
 
-def write_measurements(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_measurements(df: DataFrame, path: str, mode: str = "errorifexists",
+                       gathered: bool = False) -> None:
     """Write measurements partitioned by data file.
 
     The rebalance hint lets adaptive execution gather each data file's rows
     into few tasks (few files per folder) while splitting a very large file
-    over several tasks, instead of one task per file.
+    over several tasks, instead of one task per file. Rows that are
+    ``gathered`` by data file already are not shuffled again.
     """
-    (df.select(*MEASUREMENT_COLUMNS).hint("rebalance", "data_file_name")
+    rows = df.select(*MEASUREMENT_COLUMNS)
+    ((rows if gathered else rows.hint("rebalance", "data_file_name"))
      .write.mode(mode).option("partitionOverwriteMode", "dynamic")
      .partitionBy("data_file_name").parquet(path))
 
@@ -44,9 +50,17 @@ def read_measurements(spark: SparkSession, path: str) -> DataFrame:
             .select(*MEASUREMENT_COLUMNS))
 
 
-def latest_by_key(df: DataFrame) -> DataFrame:
-    """One row per reading key: the one with the latest ``loaded_at``."""
-    keyed = df.groupBy(*readings.READING_KEY).agg(
+def latest_by_key(df: DataFrame, file_rows: dict[str, int]) -> DataFrame:
+    """One row per reading key: the one with the latest ``loaded_at``.
+
+    Rows are shuffled once, by data file, so the result can be written by data
+    file as it is. ``file_rows``, the rows of each data file, tells which are
+    large; those are cut into slices of participants.
+    """
+    large = [F.lit(v) for f, n in file_rows.items() if n > SLICE_ROWS for v in (f, 1 + n // SLICE_ROWS)]
+    slices = F.coalesce(F.create_map(*large)[F.col("data_file_name")], F.lit(1)) if large else F.lit(1)
+    sliced = df.withColumn("slice", F.pmod(F.hash("seqn"), slices)).repartition("data_file_name", "slice")
+    keyed = sliced.groupBy(*readings.READING_KEY, "slice").agg(
         F.max("loaded_at").alias("loaded_at"),
         F.max_by("start_year", "loaded_at").alias("start_year"),
         F.max_by("value", "loaded_at").alias("value"),
@@ -75,19 +89,21 @@ def merge_delivery(spark: SparkSession, table_path: str, delivery: DataFrame,
     staging_path, staged = finished_or_new(spark, staging_path)
     if staged:
         rows = read_measurements(spark, staging_path)
-        write_measurements(rows, table_path, mode="overwrite")
+        write_measurements(rows, table_path, mode="overwrite", gathered=True)
         return sorted(r[0] for r in rows.select("data_file_name").distinct().collect())
     incoming = readings.measurement_rows(delivery, lab_weights)
     # The touched data-file names are metadata: at most one per survey file.
-    touched = sorted(r[0] for r in delivery.select("data_file_name").distinct().collect())
+    file_rows = dict(delivery.groupBy("data_file_name").count().collect())
+    touched = sorted(file_rows)
     if not touched:
         return []
     if table_exists(spark, table_path):
         current = read_measurements(spark, table_path).where(
             F.col("data_file_name").isin(touched))
-        merged = latest_by_key(current.unionByName(incoming))
+        for name, rows in current.groupBy("data_file_name").count().collect():
+            file_rows[name] += rows
+        write_measurements(latest_by_key(current.unionByName(incoming), file_rows), staging_path, gathered=True)
     else:
-        merged = incoming.select(*MEASUREMENT_COLUMNS)
-    write_measurements(merged, staging_path)
-    write_measurements(read_measurements(spark, staging_path), table_path, mode="overwrite")
+        write_measurements(incoming, staging_path)
+    write_measurements(read_measurements(spark, staging_path), table_path, mode="overwrite", gathered=True)
     return touched

@@ -2,7 +2,7 @@
 
 import datetime
 
-from biomonitor.operators import readings
+from biomonitor.operators import landing, readings
 from biomonitor.sources.tables import SCHEMAS
 
 DAY = datetime.datetime(2020, 1, 1)
@@ -27,3 +27,15 @@ def test_readings_and_weights_are_shuffled_once(spark):
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_merge_in_slices_keeps_the_latest_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "SLICE_ROWS", 10)
+    table = str(tmp_path / "table")
+    landing.merge_delivery(spark, table, delivery(spark, 5, 100.0), weights(spark), str(tmp_path / "s1"))
+    landing.merge_delivery(spark, table, delivery(spark, 9, 500.0, range(10)), weights(spark), str(tmp_path / "s2"))
+    # A late delivery of an older state changes nothing.
+    landing.merge_delivery(spark, table, delivery(spark, 1, 900.0), weights(spark), str(tmp_path / "s3"))
+    found = {(r.seqn, r.data_file_name): r.value for r in landing.read_measurements(spark, table).collect()}
+    assert landing.read_measurements(spark, table).count() == 80
+    assert found == {(p, f): (500.0 if p < 10 else 100.0) + p for p in range(40) for f in ("A_I", "B_I")}
