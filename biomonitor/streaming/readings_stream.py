@@ -57,7 +57,7 @@ def _batch_writer(lab_weights: DataFrame, folder: str):
                             "left").select(
             "variable_name", "median", "detection_frequency", "data_file_name")
         fresh_path = f"{folder}/staging/statistics-{batch_id}"
-        fresh.write.mode("overwrite").partitionBy("data_file_name").parquet(fresh_path)
+        fresh.hint("rebalance", "data_file_name").write.mode("overwrite").partitionBy("data_file_name").parquet(fresh_path)
         (spark.read.schema(STAT_SCHEMA).option("basePath", fresh_path).parquet(fresh_path)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("data_file_name").parquet(stat_path))
@@ -66,11 +66,18 @@ def _batch_writer(lab_weights: DataFrame, folder: str):
 
 
 def run_stream_statistics(spark: SparkSession, source_dir: str, lab_weights: DataFrame,
-                          folder: str, files_per_batch: int = 1) -> DataFrame:
+                          folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Process every delivery file now in ``source_dir`` (continuing from the
-    checkpoint in ``folder`` if there is one) and return the statistics."""
-    stream = (spark.readStream.schema(SCHEMAS["lab_readings"])
-              .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
+    checkpoint in ``folder`` if there is one) and return the statistics.
+
+    All new files make one batch unless ``files_per_batch`` limits it. A batch
+    rewrites the data files it touches, so one batch per file would rewrite
+    the table as often as a large delivery has files.
+    """
+    stream = spark.readStream.schema(SCHEMAS["lab_readings"])
+    if files_per_batch:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    stream = stream.parquet(source_dir)
     query = (stream.writeStream.foreachBatch(_batch_writer(lab_weights, folder))
              .option("checkpointLocation", f"{folder}/checkpoint")
              .trigger(availableNow=True).start())

@@ -1,9 +1,11 @@
 """Merging deliveries: few shuffles, few batches, the latest row of every key."""
 
 import datetime
+import os
 
 from biomonitor.operators import landing, readings
 from biomonitor.sources.tables import SCHEMAS
+from biomonitor.streaming.readings_stream import run_stream_statistics
 
 DAY = datetime.datetime(2020, 1, 1)
 
@@ -39,3 +41,10 @@ def test_merge_in_slices_keeps_the_latest_rows(spark, tmp_path, monkeypatch):
     found = {(r.seqn, r.data_file_name): r.value for r in landing.read_measurements(spark, table).collect()}
     assert landing.read_measurements(spark, table).count() == 80
     assert found == {(p, f): (500.0 if p < 10 else 100.0) + p for p in range(40) for f in ("A_I", "B_I")}
+
+
+def test_files_of_one_delivery_make_one_batch(spark, tmp_path):
+    delivery(spark, 0, 1.0).repartition(4).write.parquet(str(tmp_path / "source" / "first"))
+    rows = run_stream_statistics(spark, str(tmp_path / "source" / "*"), weights(spark), str(tmp_path / "state"))
+    assert {(r.data_file_name, r.median) for r in rows.collect()} == {("A_I", 20.0), ("B_I", 20.0)}
+    assert [n for n in os.listdir(tmp_path / "state" / "checkpoint" / "commits") if n.isdigit()] == ["0"]
