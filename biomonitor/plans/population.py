@@ -86,18 +86,25 @@ def creatinine_adjusted_statistics(spark: SparkSession, data_dir: str) -> DataFr
     return totals.join(wide, FILE_VARIABLE, "left").select(*FILE_VARIABLE, "median", "p95", "usable", "no_creatinine")
 
 
+def first_and_current(lab_readings: DataFrame, lab_weights: DataFrame) -> DataFrame:
+    """First and latest result of every reading, with its weight. Readings and
+    weights are shuffled once each."""
+    result = F.struct(nan_to_null("value").alias("value"), "comment_code")
+    return (lab_readings.select(*readings.READING_KEY, "value", "comment_code", "loaded_at")
+            .repartition(*readings.SHUFFLE_KEY).groupBy(*readings.READING_KEY)
+            .agg(F.min_by(result, "loaded_at").alias("first"), F.max_by(result, "loaded_at").alias("current"))
+            .join(readings.survey_weights(lab_weights), readings.SHUFFLE_KEY, "left"))
+
+
 def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of every corrected variable from first and from current
     results, to show how far corrections moved them."""
     t = Tables(spark, data_dir)
     revised = materialize(
-        t.lab_readings.groupBy(*readings.READING_KEY)
-        .agg(F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last")).where("first < last")
+        t.lab_readings.select(*readings.READING_KEY, "loaded_at").repartition(*readings.SHUFFLE_KEY)
+        .groupBy(*readings.READING_KEY).agg(F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last")).where("first < last")
         .groupBy(*FILE_VARIABLE).agg(F.count("*").alias("corrected")), "revised_variables")
-    result = F.struct(nan_to_null("value").alias("value"), "comment_code")
-    both = (t.lab_readings.join(revised, FILE_VARIABLE, "left_semi").groupBy(*readings.READING_KEY)
-            .agg(F.min_by(result, "loaded_at").alias("first"), F.max_by(result, "loaded_at").alias("current"))
-            .join(readings.survey_weights(t.lab_weights), ["seqn", "data_file_name"], "left"))
+    both = first_and_current(t.lab_readings.join(revised, FILE_VARIABLE, "left_semi"), t.lab_weights)
     versions = both.select(*FILE_VARIABLE, "weight", F.explode(F.create_map(
         F.lit("first"), "first", F.lit("current"), "current")).alias("version", "result")).select(
             *FILE_VARIABLE, "weight", "version", "result.*")

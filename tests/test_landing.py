@@ -4,6 +4,7 @@ import datetime
 import os
 
 from biomonitor.operators import landing, readings
+from biomonitor.plans import population
 from biomonitor.sources.tables import SCHEMAS
 from biomonitor.streaming.readings_stream import run_stream_statistics
 
@@ -31,6 +32,18 @@ def test_readings_and_weights_are_shuffled_once(spark):
     assert plan.count("Exchange hashpartitioning") == 2
 
 
+def test_first_and_current_results_are_shuffled_once(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = population.first_and_current(delivery(spark, 0, 1.0), weights(spark))
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" in plan
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_merge_in_slices_keeps_the_latest_rows(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(landing, "SLICE_ROWS", 10)
     table = str(tmp_path / "table")
