@@ -23,8 +23,9 @@ def common_words(docs: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = WordCodes()
         for batch in slices(batches, "text"):
-            words = [word for text in batch["text"].to_pylist() for word in (text or "").encode().split()]
-            names, counts = np.unique(codes.codes(words), return_counts=True)
+            # Hashed text by text, so that the words of only one are held at a time.
+            words = np.concatenate([codes.codes((text or "").encode().split()) for text in batch["text"].to_pylist()])
+            names, counts = np.unique(words, return_counts=True)
             common = counts >= COMMON_SHARE * len(words)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([None, *names[common].view(np.int64).tolist()], pa.int64()),

@@ -24,6 +24,7 @@ from biomonitor.session import ship_package
 
 DEPTH = 20
 GROUP_SUFFIXES = 2_000_000
+SLICE_BYTES = 2 << 20        # a task holds some 30 bytes of hashes and places for each
 SUFFIXES = "group_id int, docs array<long>, counts array<int>, starts array<int>, paths array<long>"
 
 
@@ -92,7 +93,7 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = WordCodes()
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             batch = batch.sort_by("doc_id")
             texts = [codes.codes((text or "").encode().split()) for text in batch["text"].to_pylist()]
             sizes = np.array([len(t) for t in texts])
@@ -137,7 +138,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     repeats = repeated_starts(docs).groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             counts, removed, texts = [], [], []
             for text, starts in zip(batch["text"].to_pylist(), batch["starts"]):
                 words = (text or "").encode().split()
