@@ -32,8 +32,8 @@ from biomonitor.session import materialize, run_folder, ship_package
 
 BYTE_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
-SLICE_BYTES = 3 << 20
-MAX_KNOWN_WORDS = 300_000
+SLICE_BYTES = 1 << 20
+MAX_KNOWN_WORDS = 150_000
 STRETCH = 256
 # Pairs of ids with at least this share of all links are counted where the
 # links are read, at most a million of them; the others by a join.

@@ -1,12 +1,13 @@
 """Tasks hold a small part of their texts at a time."""
 
+import os
 import random
 import tracemalloc
 
 import pyarrow as pa
 import pytest
 
-from biomonitor.llm import repeated_passages
+from biomonitor.llm import repeated_passages, token_alignment
 
 
 @pytest.fixture
@@ -39,3 +40,10 @@ def test_repeated_passages_are_sought_in_small_slices(spark, task_functions):
     count, deal = task_functions
     assert peak_mb(count, 1500) < 80
     assert peak_mb(deal, 1000) < 80
+
+
+def test_tokens_are_aligned_in_small_slices(spark, tokenizers, task_functions):
+    docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
+    token_alignment.align(docs, *(os.path.join(tokenizers, name) for name in (
+        token_alignment.BYTE_FILE, token_alignment.PIECE_FILE)))
+    assert peak_mb(task_functions[0], 400) < 45
