@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute
@@ -48,3 +49,16 @@ def slices(batches: Iterator[pa.RecordBatch], column: str,
             total += size
         if start < batch.num_rows:
             yield batch.slice(start)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, int]) -> Iterator[None]:
+    """Session settings for the jobs that run inside."""
+    usual = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        for name, value in usual.items():
+            spark.conf.set(name, value)

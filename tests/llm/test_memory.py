@@ -7,7 +7,7 @@ import tracemalloc
 import pyarrow as pa
 import pytest
 
-from biomonitor.llm import repeated_passages, token_alignment
+from biomonitor.llm import repeated_passages, token_alignment, token_store
 
 
 @pytest.fixture
@@ -47,3 +47,10 @@ def test_tokens_are_aligned_in_small_slices(spark, tokenizers, task_functions):
     token_alignment.align(docs, *(os.path.join(tokenizers, name) for name in (
         token_alignment.BYTE_FILE, token_alignment.PIECE_FILE)))
     assert peak_mb(task_functions[0], 400) < 45
+
+
+def test_token_store_has_small_blocks(spark, tokenizers, tmp_path):
+    docs = spark.range(400).selectExpr("id AS doc_id", "repeat('word ', 1000) AS text")
+    token_store.write_store(docs, os.path.join(tokenizers, token_store.TOKENIZER_FILE), str(tmp_path / "store"))
+    sizes = [row.size for row in spark.read.parquet(str(tmp_path / "store")).selectExpr("length(payload) AS size").collect()]
+    assert sum(sizes) == 4 * 400 * 1001 and max(sizes) < 1_100_000
