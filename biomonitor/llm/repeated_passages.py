@@ -9,6 +9,7 @@ memory. Each group is sorted by hash, so that equal runs are neighbours.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +26,7 @@ from biomonitor.session import ship_package
 DEPTH = 20
 GROUP_SUFFIXES = 2_000_000
 SLICE_BYTES = 2 << 20        # a task holds some 30 bytes of hashes and places for each
-SUFFIXES = "group_id int, docs array<long>, counts array<int>, starts array<int>, paths array<long>"
+SUFFIXES = "group_id int, docs binary, counts binary, starts binary, paths array<long>"
 
 
 def beginnings(codes: np.ndarray, starts: np.ndarray, total: int, names: np.ndarray,
@@ -49,47 +50,74 @@ def beginnings(codes: np.ndarray, starts: np.ndarray, total: int, names: np.ndar
     return mix(begun)
 
 
+def pack(numbers: np.ndarray) -> bytes:
+    """Numbers that mostly rise in small steps, as compressed steps: first the
+    lowest byte of each, then the next ones, which are nearly all alike."""
+    steps = np.diff(numbers, prepend=numbers.dtype.type(0))
+    return zlib.compress(steps.view(np.uint8).reshape(len(steps), -1).T.tobytes() if len(steps) else b"", 1)
+
+
+def unpack(rows: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The numbers of all rows, one row after the other."""
+    steps = [np.frombuffer(zlib.decompress(row), np.uint8).reshape(np.dtype(kind).itemsize, -1) for row in rows.to_pylist()]
+    return np.concatenate([np.cumsum(np.ascontiguousarray(s.T).view(kind).ravel(), dtype=kind) for s in steps])
+
+
 def _row(group: int, docs: np.ndarray, starts: np.ndarray, paths: np.ndarray) -> dict:
     """One group's suffixes, sorted by document."""
     first = np.flatnonzero(np.diff(docs, prepend=docs[0] - 1)) if len(docs) else np.zeros(0, np.int64)
-    return {"group_id": group, "docs": docs[first], "counts": np.diff(first, append=len(docs)).astype(np.int32),
-            "starts": starts.astype(np.int32), "paths": paths.view(np.int64)}
+    return {"group_id": group, "docs": pack(docs[first]),
+            "counts": pack(np.diff(first, append=len(docs)).astype(np.int32)),
+            "starts": pack(starts.astype(np.int32)), "paths": paths.view(np.int64)}
+
+
+def _places(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Document and start of every suffix."""
+    return np.repeat(unpack(table["docs"], np.int64), unpack(table["counts"], np.int32)), unpack(table["starts"], np.int32)
 
 
 ARROW_SUFFIXES = pa.schema([
-    ("group_id", pa.int32()), ("docs", pa.list_(pa.int64())), ("counts", pa.list_(pa.int32())),
-    ("starts", pa.list_(pa.int32())), ("paths", pa.list_(pa.int64()))])
+    ("group_id", pa.int32()), ("docs", pa.binary()), ("counts", pa.binary()),
+    ("starts", pa.binary()), ("paths", pa.list_(pa.int64()))])
 REPEATS = pa.schema([("doc_id", pa.int64()), ("starts", pa.list_(pa.int32()))])
 
 
-def group_repeats(table: pa.Table) -> pa.Table:
-    """Repeats of one group: per document, the starts of its suffixes whose
-    first 20 words an earlier suffix has too. Rows without paths hold
-    repeats found before."""
-    flat = lambda name: table[name].combine_chunks().flatten().to_numpy()
-    docs, starts = np.repeat(flat("docs"), flat("counts")), flat("starts")
-    sizes = pa.compute.list_value_length(table["starts"]).to_numpy()
-    open_ = np.repeat(pa.compute.list_value_length(table["paths"]).to_numpy() > 0, sizes)
-    repeated = ~open_
-    rows = np.flatnonzero(open_)
-    paths = flat("paths")
-    order = np.lexsort((starts[rows], docs[rows], paths))
-    again = np.zeros(len(rows), bool)
-    again[1:] = paths[order][1:] == paths[order][:-1]
-    repeated[rows[order[again]]] = True
-    docs, starts = docs[repeated], starts[repeated]
-    order = np.argsort(docs, kind="stable")
+def group_repeats(table: pa.Table, groups: int) -> pa.Table:
+    """Repeats of one group: suffixes whose first 20 words an earlier suffix has
+    too, without their paths and dealt into new groups by document. Rows without
+    paths hold repeats found before."""
+    paths = table["paths"].combine_chunks().flatten().to_numpy()
+    has_paths = pa.compute.list_value_length(table["paths"]).to_numpy() > 0
+    docs, starts = _places(table.filter(pa.array(has_paths))) if has_paths.any() else (paths, paths)
+    order = np.lexsort((starts, docs, paths))
+    again = order[1:][paths[order][1:] == paths[order][:-1]]
+    docs, starts = docs[again], starts[again]
+    if not has_paths.all():
+        before = _places(table.filter(pa.array(~has_paths)))
+        docs, starts = np.append(docs, before[0]), np.append(starts, before[1])
+    group = (mix(docs.view(np.uint64)) % np.uint64(groups)).astype(np.int32)
+    order = np.lexsort((starts, docs, group))
+    parts = np.split(order, np.flatnonzero(np.diff(group[order])) + 1) if len(order) else []
+    return pa.Table.from_pylist([_row(int(group[part[0]]), docs[part], starts[part], paths[:0]) for part in parts],
+                                ARROW_SUFFIXES)
+
+
+def document_starts(table: pa.Table) -> pa.Table:
+    """The repeats of a group of documents, one row per document."""
+    docs, starts = _places(table)
+    order = np.lexsort((starts, docs))
     docs, starts = docs[order], starts[order]
-    first = np.flatnonzero(np.diff(docs, prepend=docs[0] - 1)) if len(docs) else np.zeros(0, np.int64)
+    first = np.flatnonzero(np.diff(docs, prepend=docs[0] - 1))
     offsets = pa.array(np.append(first, len(docs)).astype(np.int32))
     return pa.table([pa.array(docs[first]), pa.ListArray.from_arrays(offsets, pa.array(starts))], schema=REPEATS)
 
 
 def repeated_starts(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``starts``: where 20 words begin that also begin earlier,
-    in a text with a smaller id or before in the same text."""
+    in a text with a smaller id or before in the same text. Texts without such
+    places have no row, others one."""
     total, names, shares = common_words(docs)
-    groups = 1 + total // GROUP_SUFFIXES
+    groups = int(1 + total // GROUP_SUFFIXES)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = WordCodes()
@@ -120,8 +148,14 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
                 rows.append(_row(int(group[part[0]]), ids[kept[part]], start[kept[part]], paths[kept[part]]))
             yield pa.RecordBatch.from_pylist(rows, ARROW_SUFFIXES)
 
-    return (docs.mapInArrow(deal, SUFFIXES).repartition(int(groups), "group_id")
-            .groupBy("group_id").applyInArrow(group_repeats, "doc_id long, starts array<int>"))
+    def repeats(table: pa.Table) -> pa.Table:
+        return group_repeats(table, groups)
+
+    # A text's repeats lie in most groups. They leave a group packed for many
+    # texts together, as rows of their own would be groups times texts.
+    return (docs.mapInArrow(deal, SUFFIXES).repartition(groups, "group_id")
+            .groupBy("group_id").applyInArrow(repeats, SUFFIXES)
+            .groupBy("group_id").applyInArrow(document_starts, "doc_id long, starts array<int>"))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -135,7 +169,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
-    repeats = repeated_starts(docs).groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+    repeats = repeated_starts(docs)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", SLICE_BYTES):

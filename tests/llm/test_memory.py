@@ -19,11 +19,16 @@ def task_functions(monkeypatch, spark):
     return found
 
 
-def peak_mb(function, n_texts):
-    """Most memory that ``function`` takes for a batch of texts of 1,000 random words."""
+def random_texts(n_texts):
+    """Texts of 1,000 random words."""
     rng = random.Random(1)
     texts = [" ".join(f"word{int(rng.expovariate(0.001))}" for _ in range(1000)) for _ in range(n_texts)]
-    batch = pa.RecordBatch.from_pydict({"doc_id": pa.array(range(n_texts), pa.int64()), "text": texts})
+    return pa.RecordBatch.from_pydict({"doc_id": pa.array(range(n_texts), pa.int64()), "text": texts})
+
+
+def peak_mb(function, n_texts):
+    """Most memory that ``function`` takes for a batch of random texts."""
+    batch = random_texts(n_texts)
     for _ in function(iter([batch.slice(0, 1)])):    # what is loaded once does not count
         pass
     tracemalloc.start()
@@ -42,6 +47,17 @@ def test_repeated_passages_are_sought_in_small_slices(spark, task_functions):
     assert peak_mb(deal, 1000) < 80
 
 
+def test_passages_are_shuffled_in_few_bytes_and_rows(spark, task_functions, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "GROUP_SUFFIXES", 10_000)
+    texts = random_texts(100).to_pylist()
+    copies = [{"doc_id": row["doc_id"] + 100, "text": row["text"]} for row in texts]
+    starts = repeated_passages.repeated_starts(spark.createDataFrame(texts + copies, "doc_id long, text string"))
+    _, deal = task_functions
+    assert sum(batch.nbytes for batch in deal(iter([random_texts(100)]))) < 10 * 100 * 981
+    found = [(row.doc_id, row.starts) for row in starts.collect()]
+    assert sorted(found) == [(row["doc_id"], list(range(981))) for row in copies]
+
+
 def test_tokens_are_aligned_in_small_slices(spark, tokenizers, task_functions):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     token_alignment.align(docs, *(os.path.join(tokenizers, name) for name in (
