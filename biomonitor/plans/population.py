@@ -86,25 +86,26 @@ def creatinine_adjusted_statistics(spark: SparkSession, data_dir: str) -> DataFr
     return totals.join(wide, FILE_VARIABLE, "left").select(*FILE_VARIABLE, "median", "p95", "usable", "no_creatinine")
 
 
-def first_and_current(lab_readings: DataFrame, lab_weights: DataFrame) -> DataFrame:
+def first_and_current(lab_readings: DataFrame, lab_weights: DataFrame, parts: int = 0) -> DataFrame:
     """First and latest result of every reading, with its weight. Readings and
     weights are shuffled once each."""
     result = F.struct(nan_to_null("value").alias("value"), "comment_code")
-    return (lab_readings.select(*readings.READING_KEY, "value", "comment_code", "loaded_at")
-            .repartition(*readings.SHUFFLE_KEY).groupBy(*readings.READING_KEY)
+    return (readings.by_participant(lab_readings.select(*readings.READING_KEY, "value", "comment_code", "loaded_at"), parts)
+            .groupBy(*readings.READING_KEY)
             .agg(F.min_by(result, "loaded_at").alias("first"), F.max_by(result, "loaded_at").alias("current"))
-            .join(readings.survey_weights(lab_weights), readings.SHUFFLE_KEY, "left"))
+            .join(readings.survey_weights(lab_weights, parts), readings.SHUFFLE_KEY, "left"))
 
 
 def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of every corrected variable from first and from current
     results, to show how far corrections moved them."""
     t = Tables(spark, data_dir)
+    parts = readings.part_count(t.lab_readings)
     revised = materialize(
-        t.lab_readings.select(*readings.READING_KEY, "loaded_at").repartition(*readings.SHUFFLE_KEY)
+        readings.by_participant(t.lab_readings.select(*readings.READING_KEY, "loaded_at"), parts)
         .groupBy(*readings.READING_KEY).agg(F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last")).where("first < last")
         .groupBy(*FILE_VARIABLE).agg(F.count("*").alias("corrected")), "revised_variables")
-    both = first_and_current(t.lab_readings.join(revised, FILE_VARIABLE, "left_semi"), t.lab_weights)
+    both = first_and_current(t.lab_readings.join(revised, FILE_VARIABLE, "left_semi"), t.lab_weights, parts)
     versions = both.select(*FILE_VARIABLE, "weight", F.explode(F.create_map(
         F.lit("first"), "first", F.lit("current"), "current")).alias("version", "result")).select(
             *FILE_VARIABLE, "weight", "version", "result.*")
@@ -171,7 +172,8 @@ def exposure_determinants(spark: SparkSession, data_dir: str) -> DataFrame:
 def coded_readings(t: Tables, wanted: DataFrame) -> DataFrame:
     """Current results of the ``wanted`` variables that were detected or below
     the limit; survey weights play no part."""
-    lab = readings.latest_readings(t.lab_readings.join(wanted, FILE_VARIABLE, "left_semi"))
+    lab = readings.latest_readings(t.lab_readings.join(wanted, FILE_VARIABLE, "left_semi"),
+                                   parts=readings.part_count(t.lab_readings))
     columns = [*readings.READING_KEY, "value", "comment_code"]
     metal = (readings.metal_readings(t.metal_panel).withColumn("value", nan_to_null("value"))
              .join(wanted, FILE_VARIABLE, "left_semi"))

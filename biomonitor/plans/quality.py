@@ -72,8 +72,9 @@ def lab_readings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def weight_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per data file, readings with zero, missing and usable weights."""
     t = Tables(spark, data_dir)
-    latest = readings.latest_readings(t.lab_readings)
-    r = latest.join(readings.survey_weights(t.lab_weights), ["seqn", "data_file_name"], "left")
+    parts = readings.part_count(t.lab_readings)
+    latest = readings.latest_readings(t.lab_readings, parts=parts)
+    r = latest.join(readings.survey_weights(t.lab_weights, parts), ["seqn", "data_file_name"], "left")
     w = F.col("weight")
     return r.groupBy("data_file_name").agg(
         F.count("*").alias("readings"),
@@ -101,9 +102,9 @@ def copies_audit(lab_readings: DataFrame) -> DataFrame:
     earlier one is superseded. Counting deliveries per key therefore needs no
     window, and one shuffle, of the key and delivery time only.
     """
-    per_delivery = lab_readings.select(*readings.READING_KEY, "loaded_at").repartition(
-        *readings.SHUFFLE_KEY).groupBy(*readings.READING_KEY, "loaded_at").agg(
-        F.count("*").alias("n"))
+    per_delivery = readings.by_participant(
+        lab_readings.select(*readings.READING_KEY, "loaded_at"), readings.part_count(lab_readings)).groupBy(
+        *readings.READING_KEY, "loaded_at").agg(F.count("*").alias("n"))
     per_key = per_delivery.groupBy(*readings.READING_KEY).agg(
         F.sum("n").alias("rows"), F.count("*").alias("deliveries"))
     per_file = per_key.groupBy("data_file_name").agg(

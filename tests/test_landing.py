@@ -32,6 +32,15 @@ def test_readings_and_weights_are_shuffled_once(spark):
     assert plan.count("Exchange hashpartitioning") == 2
 
 
+def test_large_tables_are_cleaned_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(readings, "PART_ROWS", 5)
+    table = delivery(spark, 0, 1.0)
+    assert readings.latest_readings(table).rdd.getNumPartitions() == 17
+    rows = readings.weighted_readings(table, weights(spark))
+    assert rows.rdd.getNumPartitions() == 17
+    assert rows.where("weight = 1").count() == 80
+
+
 def test_first_and_current_results_are_shuffled_once(spark):
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
