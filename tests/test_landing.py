@@ -41,6 +41,18 @@ def test_large_tables_are_cleaned_in_more_tasks(spark, monkeypatch):
     assert rows.where("weight = 1").count() == 80
 
 
+def test_tasks_stay_small_where_spark_has_more_partitions(spark, monkeypatch):
+    # Adaptive execution would merge Spark's own partitions into a few large ones.
+    monkeypatch.setattr(readings, "PART_ROWS", 1)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        rows = readings.weighted_readings(delivery(spark, 0, 1.0), weights(spark))
+        assert rows.rdd.getNumPartitions() == 81
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
 def test_first_and_current_results_are_shuffled_once(spark):
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
