@@ -266,6 +266,19 @@ def test_common_pairs_score_as_joined_ones(docs, monkeypatch):
     assert {i: row.score for i, row in joined.items()} == pytest.approx({i: row.score for i, row in rows.items()})
 
 
+def test_training_keeps_no_shuffle_files(spark, docs, monkeypatch):
+    def files():
+        found = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in found.mkString("\n").split("\n") if "/shuffle_" in name}
+
+    earlier, left = files(), []
+    monkeypatch.setattr(language_model, "pair_scores", lambda pairs, real=language_model.pair_scores: (
+        real(pairs), left.append(files() - earlier))[0])
+    language_model.score(docs)
+    assert left == [set()]
+    assert spark.conf.get(*language_model.TIDY) == "false"
+
+
 def test_page_text(spark):
     page = ("<html><head><title>T</title></head><body><nav>menu</nav><article><h1>Head {0}</h1><p>Same words"
             "<p>A&amp;B <b>b</b>old\n {0}<br>x<div class='comments'>nice</div></article><footer>f</footer>")
