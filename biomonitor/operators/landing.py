Merging deliveries: sort small, even tasks instead of hashing large ones

Symptom: readings_stream_statistics and measurements_refresh merge each delivery into the measurements table in tasks that grow with the table and spill once memory is short.
Evidence: over 6.5 million readings (8 cores, 12 shuffle partitions) the largest merge task of readings_stream_statistics rose from 201 MB in the second delivery to 302 MB in the fourth, or 789 MB with 4 shuffle partitions. With about 0.55 GB for all tasks, merging in measurements_refresh spilled 524 MB.
Fix: data files are dealt to tasks of about 500,000 rows, whatever the number of shuffle partitions. Each task keeps the latest rows by one sort, which also serves writing by data file, instead of a hash table of all keys followed by a sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3260 -> 3346 s, shuffle 10.75 -> 10.77 GB, spill 1.29 -> 1.59 GB, read 16.32 -> 15.08 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 1309 -> 805 MB; at 6 GB of input CPU 16088 -> 15128 s, shuffle 60.40 -> 60.94 GB, spill 25.33 -> 9.38 GB, read 103.32 -> 96.51 GB, longest task 52 -> 74 s, peak JVM execution memory of a task 2550 -> 956 MB; with hot keys, at 1 GB of input CPU 3328 -> 3516 s, shuffle 10.75 -> 10.76 GB, spill 1.29 -> 1.40 GB, read 16.32 -> 15.08 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 1309 -> 1040 MB.

@@ -9,19 +9,23 @@ same table, which is what lets a restarted stream replay a batch safely.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from biomonitor.operators import readings
 from biomonitor.session import finished_or_new
 
-# Rows of a data file that one task merges, about.
-SLICE_ROWS = 2_000_000
+# Rows that one task merges, about.
+SLICE_ROWS = 500_000
 
 MEASUREMENT_COLUMNS = ["seqn", "data_file_name", "variable_name", "start_year", "value",
                        "nondetect", "weight", "loaded_at"]
 
+RESULT_COLUMNS = ["start_year", "value", "nondetect", "weight"]
+
 MEASUREMENT_SCHEMA = T.StructType([
     T.StructField("seqn", T.LongType()), T.StructField("variable_name", T.StringType()),
     T.StructField("start_year", T.IntegerType()), T.StructField("value", T.DoubleType()),
@@ -50,23 +54,46 @@ def read_measurements(spark: SparkSession, path: str) -> DataFrame:
             .select(*MEASUREMENT_COLUMNS))
 
 
+def file_tasks(file_rows: dict[str, int]) -> list[tuple[str, int, int]]:
+    """Deal data files to tasks of about ``SLICE_ROWS`` rows, from the rows of each.
+
+    Returns (data file, its first task, its number of tasks). Small files share
+    a task, large ones get several of their own.
+    """
+    dealt, tasks, held = [], 0, SLICE_ROWS
+    for name, rows in file_rows.items():
+        if held + rows > SLICE_ROWS:
+            own = max(1, math.ceil(rows / SLICE_ROWS))
+            dealt.append((name, tasks, own))
+            tasks, held = tasks + own, rows if own == 1 else SLICE_ROWS
+        else:
+            dealt.append((name, tasks - 1, 1))
+            held += rows
+    return dealt
+
+
+def by_data_file(df: DataFrame, file_rows: dict[str, int]) -> DataFrame:
+    """Shuffle measurements by data file into tasks of about equal size, given in
+    column ``task``; large files are cut by participant."""
+    dealt = file_tasks(file_rows)
+    places = df.sparkSession.createDataFrame(dealt, "file string, first int, tasks int")
+    placed = df.join(F.broadcast(places), F.col("data_file_name").eqNullSafe(F.col("file"))).withColumn(
+        "task", F.col("first") + F.pmod(F.hash("seqn"), "tasks"))
+    return placed.drop("file", "first", "tasks").repartitionById(dealt[-1][1] + dealt[-1][2], "task")
+
+
 def latest_by_key(df: DataFrame, file_rows: dict[str, int]) -> DataFrame:
     """One row per reading key: the one with the latest ``loaded_at``.
 
-    Rows are shuffled once, by data file, so the result can be written by data
-    file as it is. ``file_rows``, the rows of each data file, tells which are
-    large; those are cut into slices of participants.
+    Rows are shuffled once, by data file, and sorted by it, so the result can be
+    written by data file as it is. Sorting holds less than half of what a hash
+    table of all keys does. ``file_rows`` has the rows of each data file. A key
+    that no delivery time is known for keeps its row, but no result.
     """
-    large = [F.lit(v) for f, n in file_rows.items() if n > SLICE_ROWS for v in (f, 1 + n // SLICE_ROWS)]
-    slices = F.coalesce(F.create_map(*large)[F.col("data_file_name")], F.lit(1)) if large else F.lit(1)
-    sliced = df.withColumn("slice", F.pmod(F.hash("seqn"), slices)).repartition("data_file_name", "slice")
-    keyed = sliced.groupBy(*readings.READING_KEY, "slice").agg(
-        F.max("loaded_at").alias("loaded_at"),
-        F.max_by("start_year", "loaded_at").alias("start_year"),
-        F.max_by("value", "loaded_at").alias("value"),
-        F.max_by("nondetect", "loaded_at").alias("nondetect"),
-        F.max_by("weight", "loaded_at").alias("weight"))
-    return keyed.select(*MEASUREMENT_COLUMNS)
+    newest_first = Window.partitionBy("data_file_name", "seqn", "variable_name", "task").orderBy(F.desc("loaded_at"))
+    latest = by_data_file(df, file_rows).withColumn("nth", F.row_number().over(newest_first)).where("nth = 1")
+    delivered = F.col("loaded_at").isNotNull()
+    return latest.withColumns({c: F.when(delivered, F.col(c)) for c in RESULT_COLUMNS}).select(*MEASUREMENT_COLUMNS)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -104,6 +131,6 @@ def merge_delivery(spark: SparkSession, table_path: str, delivery: DataFrame,
             file_rows[name] += rows
         write_measurements(latest_by_key(current.unionByName(incoming), file_rows), staging_path, gathered=True)
     else:
-        write_measurements(incoming, staging_path)
+        write_measurements(by_data_file(incoming, file_rows), staging_path, gathered=True)
     write_measurements(read_measurements(spark, staging_path), table_path, mode="overwrite", gathered=True)
     return touched

@@ -3,6 +3,8 @@
 import datetime
 import os
 
+from pyspark.sql import functions as F
+
 from biomonitor.operators import landing, readings
 from biomonitor.plans import population
 from biomonitor.sources.tables import SCHEMAS
@@ -77,6 +79,38 @@ def test_merge_in_slices_keeps_the_latest_rows(spark, tmp_path, monkeypatch):
     assert found == {(p, f): (500.0 if p < 10 else 100.0) + p for p in range(40) for f in ("A_I", "B_I")}
 
 
+def test_merge_tasks_stay_small_with_few_shuffle_partitions(spark, monkeypatch):
+    monkeypatch.setattr(landing, "SLICE_ROWS", 10)
+    rows = readings.measurement_rows(delivery(spark, 0, 1.0), weights(spark))
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        merged = landing.latest_by_key(rows, {"A_I": 40, "B_I": 40})
+        tasks = merged.groupBy(F.spark_partition_id().alias("task")).agg(
+            F.count("*").alias("rows"), F.count_distinct("data_file_name").alias("files")).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert sum(t.rows for t in tasks) == 80
+    assert len(tasks) == 8 and all(t.files == 1 for t in tasks)
+
+
+def test_small_data_files_share_a_task(monkeypatch):
+    monkeypatch.setattr(landing, "SLICE_ROWS", 10)
+    assert landing.file_tasks({"A": 4, "B": 6, "C": 25, "D": 1, "E": 0}) == [
+        ("A", 0, 1), ("B", 0, 1), ("C", 1, 3), ("D", 4, 1), ("E", 4, 1)]
+
+
+def test_merge_keeps_rows_without_participant_or_delivery_time(spark):
+    rows = [(None, "A_I", "URX1", 2015, 1.0, True, 2.0, DAY),
+            (None, "A_I", "URX1", 2015, None, None, 3.0, DAY + datetime.timedelta(days=1)),
+            (1, "A_I", "URX1", 2015, 5.0, False, 2.0, None), (2, "A_I", None, 2015, 7.0, False, 2.0, DAY)]
+    table = spark.createDataFrame(rows, "seqn long, data_file_name string, variable_name string, start_year int, "
+                                        "value double, nondetect boolean, weight double, loaded_at timestamp")
+    found = {(r.seqn, r.variable_name, r.start_year, r.value, r.weight)
+             for r in landing.latest_by_key(table, {"A_I": 4}).collect()}
+    assert found == {(None, "URX1", 2015, None, 3.0), (1, "URX1", None, None, None), (2, None, 2015, 7.0, 2.0)}
+
+
 def test_files_of_one_delivery_make_one_batch(spark, tmp_path):
     delivery(spark, 0, 1.0).repartition(4).write.parquet(str(tmp_path / "source" / "first"))
     rows = run_stream_statistics(spark, str(tmp_path / "source" / "*"), weights(spark), str(tmp_path / "state"))
