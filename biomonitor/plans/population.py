Revision impact: sum results that never changed once

Symptom: revision_impact sums every reading twice, as first and as current result, and reads both sets of sums twice more, although few readings are ever corrected.
Evidence: over 6.5 million readings it saved 6.7 million sums, nearly all of them for both versions alike; the profiler (quick run, 0.01 GB) counts 3,722,539 rows read, 88 MB shuffled and 2,657 CPU seconds per GB.
Fix: a reading with equal first and current result is summed once and its sums count for both versions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1868 -> 1180 s, shuffle 8.64 -> 6.73 GB, spill 0.00 -> 0.00 GB, read 4.11 -> 3.01 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 528 -> 394 MB; at 6 GB of input CPU 7385 -> 5596 s, shuffle 50.44 -> 38.56 GB, spill 0.00 -> 0.00 GB, read 37.48 -> 24.68 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 573 -> 573 MB; with hot keys, at 1 GB of input CPU 1540 -> 1177 s, shuffle 8.64 -> 6.73 GB, spill 0.00 -> 0.00 GB, read 4.11 -> 3.01 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 528 -> 394 MB.

@@ -98,7 +98,10 @@ def first_and_current(lab_readings: DataFrame, lab_weights: DataFrame, parts: in
 
 def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of every corrected variable from first and from current
-    results, to show how far corrections moved them."""
+    results, to show how far corrections moved them.
+
+    Readings whose result never changed are summed once, and their sums count
+    for both versions."""
     t = Tables(spark, data_dir)
     parts = readings.part_count(t.lab_readings)
     revised = materialize(
@@ -106,12 +109,14 @@ def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*readings.READING_KEY).agg(F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last")).where("first < last")
         .groupBy(*FILE_VARIABLE).agg(F.count("*").alias("corrected")), "revised_variables")
     both = first_and_current(t.lab_readings.join(revised, FILE_VARIABLE, "left_semi"), t.lab_weights, parts)
-    versions = both.select(*FILE_VARIABLE, "weight", F.explode(F.create_map(
-        F.lit("first"), "first", F.lit("current"), "current")).alias("version", "result")).select(
-            *FILE_VARIABLE, "weight", "version", "result.*")
+    by_version = F.when(F.col("first").eqNullSafe(F.col("current")), F.create_map(F.lit("both"), "current")).otherwise(
+        F.create_map(F.lit("first"), "first", F.lit("current"), "current"))
+    versions = both.select(*FILE_VARIABLE, "weight", F.explode(by_version).alias("version", "result")).select(
+        *FILE_VARIABLE, "weight", "version", "result.*")
     keys = [*FILE_VARIABLE, "version"]
     versions = versions.withMetadata("weight", {"power": stats.largest_power(t.lab_weights, "weight")})
-    vw = stats.saved_value_weights(versions, keys)
+    counts_for = F.when(F.col("version") == "both", F.array(F.lit("first"), F.lit("current"))).otherwise(F.array("version"))
+    vw = stats.saved_value_weights(versions, keys).withColumn("version", F.explode(counts_for))
     totals = materialize(stats.group_totals(vw, keys, every=True), "group_totals")
     q = stats.weighted_quantiles(versions, keys, vw=vw, totals=totals)
     figures = (q.select(*keys, F.when(F.col("p") == 0.5, "median").otherwise("p95").alias("figure"), "value")

@@ -48,6 +48,23 @@ def test_revision_impact_by_hand(spark, tmp_path):
         ("A_H", "URXA", 1, 1.0, 9.0, 5.0, 9.0, 0.25, 1.0)]
 
 
+def test_results_that_never_changed_are_summed_once(spark, tmp_path, monkeypatch):
+    early, late = dt.datetime(2015, 1, 1), dt.datetime(2016, 1, 1)
+    readings = [(1, "A_H", "2013-2014", "URXA", 1.0, 1, early, "s"), (1, "A_H", "2013-2014", "URXA", 9.0, 0, late, "s"),
+                (2, "A_H", "2013-2014", "URXA", 5.0, 0, early, "s"), (3, "A_H", "2013-2014", "URXA", None, 0, early, "s"),
+                (4, "A_H", "2013-2014", "URXA", float("nan"), 1, early, "s"), (4, "A_H", "2013-2014", "URXA", None, 1, late, "s"),
+                (None, "A_H", "2013-2014", "URXA", 5.0, None, early, "s")]
+    weights = [(1, "A_H", "W", 3.0), (2, "A_H", "W", 1.0), (3, "A_H", "W", 1.0), (4, "A_H", "W", 5.0)]
+    for name, rows in (("lab_readings", readings), ("lab_weights", weights)):
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    saved, save = [], population.stats.saved_value_weights
+    monkeypatch.setattr(population.stats, "saved_value_weights", lambda *a, **b: saved.append(save(*a, **b)) or saved[-1])
+    assert [tuple(r) for r in population.revision_impact(spark, str(tmp_path)).collect()] == [
+        ("A_H", "URXA", 2, 1.0, 9.0, 5.0, 9.0, 0.2, 0.5)]
+    assert sorted((r.version, r.value or 0) for r in saved[0].collect()) == [
+        ("both", 0), ("both", 5.0), ("current", 9.0), ("first", 1.0)]
+
+
 def test_check_digits(spark):
     numbers = [("7732-18-5", True), ("75-21-8", True), ("75-21-9", False), ("0-00-0", False), ("x", False),
                ("7732-18-5\n", False), ("", False)]
