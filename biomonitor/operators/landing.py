@@ -118,12 +118,12 @@ def merge_delivery(spark: SparkSession, table_path: str, delivery: DataFrame,
         rows = read_measurements(spark, staging_path)
         write_measurements(rows, table_path, mode="overwrite", gathered=True)
         return sorted(r[0] for r in rows.select("data_file_name").distinct().collect())
-    incoming = readings.measurement_rows(delivery, lab_weights)
     # The touched data-file names are metadata: at most one per survey file.
     file_rows = dict(delivery.groupBy("data_file_name").count().collect())
     touched = sorted(file_rows)
     if not touched:
         return []
+    incoming = readings.measurement_rows(delivery, lab_weights, readings.part_count(delivery, sum(file_rows.values())))
     if table_exists(spark, table_path):
         current = read_measurements(spark, table_path).where(
             F.col("data_file_name").isin(touched))

@@ -43,9 +43,9 @@ def invalid_flags_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*QUARANTINE_COLUMNS)
 
 
-def landing_counts(lab_readings: DataFrame) -> DataFrame:
+def landing_counts(lab_readings: DataFrame, parts: int | None = None) -> DataFrame:
     """Rows delivered, exact copies, superseded corrections and rows kept."""
-    audit = copies_audit(lab_readings)
+    audit = copies_audit(lab_readings, parts)
     return audit.agg(*[F.sum(c).alias(c) for c in ["rows", "copies", "superseded", "kept"]])
 
 
@@ -55,9 +55,10 @@ def land_measurements(spark: SparkSession, lab_readings: DataFrame, lab_weights:
     quarantine of rows with invalid codes, and the copy/superseded counts; returns the
     measurements path."""
     path = f"{folder}/measurements"
-    write_measurements(readings.measurement_rows(lab_readings, lab_weights), path)
+    parts = readings.part_count(lab_readings)
+    write_measurements(readings.measurement_rows(lab_readings, lab_weights, parts), path)
     quarantined_rows(lab_readings).where("reason <> 'nan value'").write.parquet(f"{folder}/quarantine")
-    landing_counts(lab_readings).write.parquet(f"{folder}/counts")
+    landing_counts(lab_readings, parts).write.parquet(f"{folder}/counts")
     return path
 
 
@@ -93,17 +94,19 @@ def censoring_share(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.count(F.when(F.col("comment_code") == 1, 1)) / F.count("*")).alias("share"))
 
 
-def copies_audit(lab_readings: DataFrame) -> DataFrame:
+def copies_audit(lab_readings: DataFrame, parts: int | None = None) -> DataFrame:
     """Per data file: rows, exact copies, superseded corrections and kept
     reading keys (rows = copies + superseded + kept).
 
     Rows equal in reading key and ``loaded_at`` are copies, so each distinct
     row is one delivery of its key: the latest delivery is kept and every
     earlier one is superseded. Counting deliveries per key therefore needs no
-    window, and one shuffle, of the key and delivery time only.
+    window, and one shuffle, of the key and delivery time only. ``parts`` is the
+    table's ``part_count``, where the caller has it.
     """
+    parts = readings.part_count(lab_readings) if parts is None else parts
     per_delivery = readings.by_participant(
-        lab_readings.select(*readings.READING_KEY, "loaded_at"), readings.part_count(lab_readings)).groupBy(
+        lab_readings.select(*readings.READING_KEY, "loaded_at"), parts).groupBy(
         *readings.READING_KEY, "loaded_at").agg(F.count("*").alias("n"))
     per_key = per_delivery.groupBy(*readings.READING_KEY).agg(
         F.sum("n").alias("rows"), F.count("*").alias("deliveries"))

@@ -4,9 +4,10 @@ import datetime
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from biomonitor.operators import landing, readings
-from biomonitor.plans import population
+from biomonitor.plans import population, quality
 from biomonitor.sources.tables import SCHEMAS
 from biomonitor.streaming.readings_stream import run_stream_statistics
 
@@ -111,6 +112,19 @@ def test_merge_keeps_rows_without_participant_or_delivery_time(spark):
     assert found == {(None, "URX1", 2015, None, 3.0), (1, "URX1", None, None, None), (2, None, 2015, 7.0, 2.0)}
 
 
+def test_deliveries_are_counted_once(spark, tmp_path, monkeypatch):
+    counted, count = [], DataFrame.count
+    monkeypatch.setattr(DataFrame, "count", lambda df: counted.append(df) or count(df))
+    folder = str(tmp_path / "landed")
+    table = quality.land_measurements(spark, delivery(spark, 0, 1.0), weights(spark), folder)
+    assert len(counted) == 1
+    # The merge counts the rows of each data file, which also gives their total.
+    landing.merge_delivery(spark, table, delivery(spark, 1, 5.0, range(10)), weights(spark), str(tmp_path / "staged"))
+    assert len(counted) == 1
+    found = {(r.seqn, r.data_file_name): r.value for r in landing.read_measurements(spark, table).collect()}
+    assert found == {(p, f): (5.0 if p < 10 else 1.0) + p for p in range(40) for f in ("A_I", "B_I")}
+
+
 def test_files_of_one_delivery_make_one_batch(spark, tmp_path):
     delivery(spark, 0, 1.0).repartition(4).write.parquet(str(tmp_path / "source" / "first"))
     rows = run_stream_statistics(spark, str(tmp_path / "source" / "*"), weights(spark), str(tmp_path / "state"))
